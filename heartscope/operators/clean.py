@@ -91,7 +91,7 @@ def feature_value_text(feature: str) -> F.Column:
         text = F.format_string("%.1f", c)
     else:
         text = c.cast("string")
-    return F.coalesce(text, F.lit(""))
+    return F.when(c.isNull(), F.lit("")).otherwise(text)
 
 
 def record_card(clean: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ def _fences(current: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _fmt(x: F.Column) -> F.Column:
+    """One decimal, rounded half away from zero on the number's shortest decimal text."""
     return F.format_string("%.1f", x)
 
 
