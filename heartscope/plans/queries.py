@@ -512,3 +512,69 @@ def key_insights(spark, data_dir):
 
     t = _tables(spark, data_dir)
     return jobs.key_insights(t.predictions, t.model_runs, t.attributions, _clean(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def _folded(spark, data_dir, k=config.DEFAULT_FOLDS, seed=config.DEFAULT_SEED):
+    from heartscope.operators import models
+
+    return models.labelled_with_folds(_clean(spark, data_dir), k, seed)
+
+
+def stratified_folds(spark, data_dir):
+    from heartscope.operators import folds
+
+    return folds.stratified_folds(_clean(spark, data_dir), config.DEFAULT_FOLDS, config.DEFAULT_SEED)
+
+
+def fold_features(spark, data_dir):
+    from heartscope.operators import folds
+
+    return folds.fold_features(_folded(spark, data_dir), config.DEFAULT_FOLDS)
+
+
+def majority_baseline_cv(spark, data_dir):
+    from heartscope.operators import models
+
+    return models.majority_baseline_cv(_folded(spark, data_dir))
+
+
+def _cv(spark, data_dir, model_type):
+    from heartscope.operators import models
+
+    return models.cross_validate(_folded(spark, data_dir), model_type, config.DEFAULT_FOLDS, config.DEFAULT_SEED)
+
+
+def logistic_l2_cv(spark, data_dir):
+    return _cv(spark, data_dir, "logistic_regression")
+
+
+def logistic_l1_cv(spark, data_dir):
+    return _cv(spark, data_dir, "logistic_regression_l1")
+
+
+def random_forest_cv(spark, data_dir):
+    return _cv(spark, data_dir, "random_forest")
+
+
+def boosting_cv(spark, data_dir):
+    return _cv(spark, data_dir, "hist_gradient_boosting")
+
+
+def calibrated_boosting_cv(spark, data_dir):
+    return _cv(spark, data_dir, "hist_gradient_boosting_calibrated")
+
+
+def logistic_fit_full(spark, data_dir):
+    from heartscope.operators import models
+
+    return models.fit_full_logistic(_clean(spark, data_dir))
+
+
+def shap_linear(spark, data_dir):
+    """Exact linear attributions of held-out records, with the coefficients of the full-cohort fit."""
+    from heartscope.operators import explain, models
+
+    coefs = {r["slot"]: r["coefficient"] for r in models.fit_full_logistic(_clean(spark, data_dir)).collect()}
+    return explain.shap_linear(_folded(spark, data_dir), config.DEFAULT_FOLDS, coefs)
