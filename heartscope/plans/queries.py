@@ -578,3 +578,30 @@ def shap_linear(spark, data_dir):
 
     coefs = {r["slot"]: r["coefficient"] for r in models.fit_full_logistic(_clean(spark, data_dir)).collect()}
     return explain.shap_linear(_folded(spark, data_dir), config.DEFAULT_FOLDS, coefs)
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_intake_upsert(spark, data_dir):
+    """Drain the delivered lines through the streaming upsert; the current table when caught up."""
+    from heartscope.streaming import intake as stream_intake
+
+    out = table_path(spark, data_dir, "stream_intake")
+    return stream_intake.run_intake_upsert(spark, table_file(data_dir, "intake_lines"), out,
+                                           out + "/_checkpoint")
+
+
+def stream_daily_site_counts(spark, data_dir):
+    from heartscope.streaming import intake as stream_intake
+
+    out = table_path(spark, data_dir, "stream_daily_counts")
+    return stream_intake.run_daily_site_counts(spark, table_file(data_dir, "intake_lines"), out,
+                                               out + "/_checkpoint")
+
+
+def stream_prediction_monitor(spark, data_dir):
+    from heartscope.streaming import predictions as stream_preds
+
+    out = table_path(spark, data_dir, "stream_prediction_monitor")
+    return stream_preds.run_prediction_monitor(spark, table_file(data_dir, "predictions"), out,
+                                               out + "/_checkpoint")
