@@ -605,3 +605,21 @@ def stream_prediction_monitor(spark, data_dir):
     out = table_path(spark, data_dir, "stream_prediction_monitor")
     return stream_preds.run_prediction_monitor(spark, table_file(data_dir, "predictions"), out,
                                                out + "/_checkpoint")
+
+
+# ---------------------------------------------------------------- exports
+
+def export_dashboard_bundle(spark, data_dir):
+    """Write the eight reporting datasets for the latest runs; row count per dataset."""
+    from heartscope.plans import jobs
+
+    t = _tables(spark, data_dir)
+    return jobs.export_dashboard_bundle(spark, t.predictions, t.model_runs, t.attributions,
+                                        _clean(spark, data_dir), table_path(spark, data_dir, "dashboard"))
+
+
+def end_to_end_refresh(spark, data_dir):
+    """Run or resume today's refresh from landed lines to the reporting datasets."""
+    from heartscope.plans import refresh
+
+    return refresh.refresh(spark, data_dir, table_path(spark, data_dir, "refresh"))
