@@ -10,6 +10,7 @@ Parameterised queries use the defaults a dashboard starts with.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -623,3 +624,40 @@ def end_to_end_refresh(spark, data_dir):
     from heartscope.plans import refresh
 
     return refresh.refresh(spark, data_dir, table_path(spark, data_dir, "refresh"))
+
+
+# ---------------------------------------------------------------- training and explanation
+
+def train_all_models(spark, data_dir):
+    """Cross-validate the six model types into a copy of the registry; pooled metrics of the new runs."""
+    from heartscope.plans import training
+
+    t = _tables(spark, data_dir)
+    out = table_path(spark, data_dir, "training")
+    registry = os.path.join(out, "model_runs")
+    sinks.replace_table(t.model_runs, registry)
+    return training.train_all_models(spark, _clean(spark, data_dir), registry, out)
+
+
+def explain_runs(spark, data_dir):
+    """Explain the latest linear and forest runs; their per-record attributions."""
+    from heartscope.plans import jobs, training
+
+    t = _tables(spark, data_dir)
+    out = table_path(spark, data_dir, "explain")
+    store = os.path.join(out, "attributions")
+    jobs.seed_attribution_store(spark, t.attributions, store)
+    rows = training.explain_runs(spark, _clean(spark, data_dir), t.model_runs, store, os.path.join(out, "models"))
+    sinks.replace_table(attr_ops.global_importance(rows), os.path.join(out, "global_importance"))
+    return rows
+
+
+def shap_tree(spark, data_dir):
+    """Held-out TreeSHAP attributions of cross-validated forest and boosted models."""
+    from heartscope.plans import training
+
+    folded = _folded(spark, data_dir)
+    out = table_path(spark, data_dir, "shap_tree_models")
+    parts = [training.tree_attributions(spark, folded, m, config.DEFAULT_FOLDS, config.DEFAULT_SEED, out)
+             .withColumn("model_type", F.lit(m)) for m in ("random_forest", "hist_gradient_boosting")]
+    return parts[0].unionByName(parts[1]).select("model_type", "fold", "record_id", "feature_name", "shap_value")
