@@ -102,28 +102,28 @@ CORRELATION_VARIABLES = ["age", "trestbps", "chol", "thalach", "oldpeak", "ca",
 
 
 def correlation_matrix(clean: DataFrame, variables: list[str] | None = None) -> DataFrame:
-    """Pearson correlation of every ordered pair over rows where both are non-null, in one aggregate."""
+    """Pearson correlation of every ordered pair over rows where both are non-null.
+
+    Each record is expanded to its (a, b) pairs with a <= b; one grouped,
+    map-side-combined aggregate computes all pairs, then they are mirrored.
+    """
     v = variables or CORRELATION_VARIABLES
-    d = clean.select(*[F.col(c).cast("double").alias(c) for c in v])
-    aggs = []
-    for i, a in enumerate(v):
-        for b in v[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            tag = f"{a}__{b}"
-            aggs += [F.count_if(both).alias(f"n_{tag}"), F.corr(xa, xb).alias(f"r_{tag}"),
-                     F.var_pop(xa).alias(f"va_{tag}"), F.var_pop(xb).alias(f"vb_{tag}")]
-    wide = d.agg(*aggs)
-    rows = []
-    for i, a in enumerate(v):
-        for b in v[i:]:
-            tag = f"{a}__{b}"
-            ok = (F.col(f"n_{tag}") >= 2) & (F.col(f"va_{tag}") > 0) & (F.col(f"vb_{tag}") > 0)
-            val = F.when(ok, F.lit(1.0) if a == b else F.col(f"r_{tag}"))
-            rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), val.alias("corr")))
-            if a != b:
-                rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), val.alias("corr")))
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = [(a, b) for i, a in enumerate(v) for b in v[i:]]
+    expanded = clean.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = expanded.groupBy("feature_a", "feature_b").agg(
+        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
+        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    value = F.when(ok, F.when(F.col("feature_a") == F.col("feature_b"), F.lit(1.0)).otherwise(F.col("r")))
+    upper = g.select("feature_a", "feature_b", value.alias("corr"))
+    skeleton = clean.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
+    full = skeleton.join(F.broadcast(upper), ["feature_a", "feature_b"], "left")
+    mirrored = full.filter(F.col("feature_a") != F.col("feature_b")).select(
+        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
+    return full.unionByName(mirrored)
 
 
 def _long_values(df: DataFrame, features: list[str], group: list[str]) -> DataFrame:

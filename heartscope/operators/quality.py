@@ -38,8 +38,8 @@ def _fences(current: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _fmt(x: F.Column) -> F.Column:
-    """One decimal, rounded half away from zero on the number's shortest decimal text."""
-    return F.format_string("%.1f", x)
+    """One decimal, rounded half away from zero on the number's shortest decimal text (no negative zero)."""
+    return F.format_string("%.1f", F.round(x, 1) + F.lit(0.0))
 
 
 def _int_text(v) -> str:
