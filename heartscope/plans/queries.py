@@ -661,3 +661,26 @@ def shap_tree(spark, data_dir):
     parts = [training.tree_attributions(spark, folded, m, config.DEFAULT_FOLDS, config.DEFAULT_SEED, out)
              .withColumn("model_type", F.lit(m)) for m in ("random_forest", "hist_gradient_boosting")]
     return parts[0].unionByName(parts[1]).select("model_type", "fold", "record_id", "feature_name", "shap_value")
+
+
+# ---------------------------------------------------------------- labelled views
+
+def risk_band_distribution(spark, data_dir):
+    """Held-out predictions of every run per gauge band, with the observed prevalence in each band."""
+    from heartscope.functions.labels import risk_band
+
+    p = scores.distinct_predictions(_preds(spark, data_dir))
+    g = p.groupBy("model_run_id", risk_band(scores.P).alias("risk_band")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(scores.Y) == 1).alias("positives"),
+        F.avg(scores.P).alias("mean_probability"))
+    return g.select("model_run_id", "risk_band", "n", "positives",
+                    (F.col("positives") / F.col("n")).alias("prevalence"), "mean_probability")
+
+
+def record_card_labels(spark, data_dir):
+    """Record cards with feature display names and plain-language values."""
+    from heartscope.functions.labels import feature_label, value_label
+
+    card = clean_ops.record_card(_clean(spark, data_dir))
+    return card.select("record_id", "feature_name", feature_label("feature_name").alias("feature_label"),
+                       "value_text", value_label("feature_name", "value_text").alias("value_label"))
