@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.functions.labels import direction, outcome, predicted_class
 from heartscope.operators import scores
-from heartscope.operators.joins import broadcast_if_small
+from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
 
 RUN = "model_run_id"
 KEY = [RUN, "record_id", "feature_name"]
@@ -48,7 +48,7 @@ def latest_explained_runs(attrs: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rank_comparison(attrs: DataFrame, runs: DataFrame) -> DataFrame:
     latest = broadcast_if_small(latest_explained_runs(attrs, runs))
-    imp = global_importance(attrs.join(latest.select(RUN), RUN, "left_semi"))
+    imp = global_importance(restrict_to_keys(attrs, latest, RUN))
     return imp.join(latest, RUN).select("model_type", RUN, "feature_name", "rank_position")
 
 
@@ -123,7 +123,7 @@ def importance_export(attrs: DataFrame, runs: DataFrame) -> DataFrame:
     from heartscope.operators.runs import latest_run_per_model
 
     latest = broadcast_if_small(latest_run_per_model(runs).select("model_type", RUN))
-    imp = global_importance(attrs.join(latest.select(RUN), RUN, "left_semi"))
+    imp = global_importance(restrict_to_keys(attrs, latest, RUN))
     return imp.join(latest, RUN).select("model_type", RUN, "feature_name", "mean_abs_shap", "rank_position")
 
 
@@ -131,8 +131,8 @@ def attribution_export(attrs: DataFrame, preds: DataFrame, runs: DataFrame) -> D
     from heartscope.operators.runs import latest_run_per_model
 
     latest = broadcast_if_small(latest_run_per_model(runs).select("model_type", RUN))
-    a = distinct_attributions(attrs.join(latest.select(RUN), RUN, "left_semi"))
-    p = scores.distinct_predictions(preds.join(latest.select(RUN), RUN, "left_semi")).select(
+    a = distinct_attributions(restrict_to_keys(attrs, latest, RUN))
+    p = scores.distinct_predictions(restrict_to_keys(preds, latest, RUN)).select(
         RUN, "record_id", scores.P, scores.Y)
     return (a.join(p, [RUN, "record_id"]).join(latest, RUN)
             .select("model_type", RUN, "record_id", "feature_name", "feature_value", "shap_value",

@@ -18,3 +18,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key list up to this size is pushed to the scan as a literal IN filter.
+PUSHDOWN_MAX_KEYS = 10_000
+
+
+def restrict_to_keys(facts: DataFrame, keys: DataFrame, key: str, max_keys: int = PUSHDOWN_MAX_KEYS) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` appears in ``keys``.
+
+    A bounded key list (e.g. the latest run of each model type) becomes a
+    literal IN filter, which reaches the Parquet scan for row-group and
+    partition pruning; a longer list falls back to a semi join.
+    """
+    ids = [r[0] for r in keys.select(key).distinct().limit(max_keys + 1).collect()]
+    if len(ids) <= max_keys:
+        return facts.filter(F.col(key).isin(ids))
+    return facts.join(keys.select(key).distinct(), key, "left_semi")

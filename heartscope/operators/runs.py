@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.operators import scores
-from heartscope.operators.joins import broadcast_if_small
+from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
 
 RUN = "model_run_id"
 
@@ -48,7 +48,7 @@ def run_predictions(preds: DataFrame, runs: DataFrame, run_ids: list[int] | Data
                             scores.P, scores.Y))
         wanted = runs.filter(F.col(RUN).isin([int(r) for r in run_ids])).select(RUN)
     types = broadcast_if_small(runs.select(RUN, "model_type").join(wanted, RUN, "left_semi"))
-    return (scores.distinct_predictions(preds.join(types, RUN, "left_semi"))
+    return (scores.distinct_predictions(restrict_to_keys(preds, types, RUN))
             .join(types, RUN)
             .select(RUN, "model_type", "record_id", "fold", "predicted_class", scores.P, scores.Y))
 
@@ -76,7 +76,7 @@ def register_run(runs: DataFrame, model_type: str, random_seed: int, git_sha: st
 
 def cascade_prune(preds: DataFrame, runs: DataFrame, current_ids: DataFrame) -> DataFrame:
     """Distinct predictions whose run and record still exist."""
-    kept = scores.distinct_predictions(preds).join(broadcast_if_small(runs.select(RUN)), RUN, "left_semi")
+    kept = scores.distinct_predictions(restrict_to_keys(preds, runs, RUN))
     return kept.join(current_ids.select("record_id"), "record_id", "left_semi").select(
         RUN, "record_id", "fold", "predicted_class", scores.P, scores.Y)
 
@@ -140,7 +140,7 @@ def _latest_ids(runs: DataFrame) -> DataFrame:
 def best_model_choice(preds: DataFrame, runs: DataFrame) -> DataFrame:
     """Best model type by mean per-fold AUC (baseline included) and by pooled AUC (baseline excluded)."""
     latest = _latest_ids(runs)
-    m = scores.cv_metrics_long(preds.join(latest.select(RUN), RUN, "left_semi")) \
+    m = scores.cv_metrics_long(restrict_to_keys(preds, latest, RUN)) \
         .filter(F.col("metric_name") == "roc_auc").join(latest, RUN)
     fold_mean = (m.filter(F.col("fold").isNotNull()).groupBy("model_type", RUN)
                  .agg(F.avg("metric_value").alias("roc_auc")).withColumn("rule", F.lit("fold_mean")))
@@ -154,7 +154,7 @@ def best_model_choice(preds: DataFrame, runs: DataFrame) -> DataFrame:
 
 def model_leaderboard(preds: DataFrame, runs: DataFrame) -> DataFrame:
     latest = _latest_ids(runs)
-    pooled = (scores.cv_metrics_long(preds.join(latest.select(RUN), RUN, "left_semi"))
+    pooled = (scores.cv_metrics_long(restrict_to_keys(preds, latest, RUN))
               .filter(F.col("fold").isNull()))
     wide = (pooled.groupBy(RUN).pivot("metric_name", scores.METRIC_NAMES).agg(F.first("metric_value")))
     wide = latest.select("model_type", RUN).join(wide, RUN, "left")
@@ -170,7 +170,7 @@ def evaluate_latest_runs(preds: DataFrame, runs: DataFrame, threshold: float = c
     Returns (metrics, roc points, pr points, confusion matrices) for those runs.
     """
     latest = _latest_ids(runs)
-    p = scores.distinct_predictions(preds.join(latest.select(RUN), RUN, "left_semi"))
+    p = scores.distinct_predictions(restrict_to_keys(preds, latest, RUN))
     counts = scores.score_counts(p, [RUN])
     m = scores.metrics_from_counts(counts, [RUN], threshold).join(latest.select("model_type", RUN), RUN)
     cand = m.filter((F.col("model_type") != config.BASELINE_MODEL) & F.col("roc_auc").isNotNull())

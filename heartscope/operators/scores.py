@@ -274,10 +274,10 @@ def calibration_curve(preds: DataFrame, runs: DataFrame, bins: int = 10) -> Data
     (linear interpolation, weighted by the score counts); a row's bin is the
     number of edges strictly below its probability. Empty bins give no row.
     """
-    from heartscope.operators.joins import broadcast_if_small
+    from heartscope.operators.joins import restrict_to_keys
 
     keep = runs.filter(F.col("model_type") != config.BASELINE_MODEL).select(RUN)
-    counts = _run_counts(preds.join(broadcast_if_small(keep), RUN, "left_semi"))
+    counts = _run_counts(restrict_to_keys(preds, keep, RUN))
     qs = [i / bins for i in range(1, bins)]
     counts = counts.withColumn("cnt", F.col("pos") + F.col("neg"))
     edges = counts.groupBy(RUN).agg(

@@ -17,7 +17,7 @@ from heartscope.functions.labels import age_band, outcome, predicted_class, targ
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
 from heartscope.operators import quality, runs as run_ops, scores
-from heartscope.operators.joins import broadcast_if_small
+from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
 from heartscope.sources import sinks
 
 RUN = "model_run_id"
@@ -189,7 +189,7 @@ EXPORT_DATASETS = ["cohort_cleaned", "model_metrics_aggregate", "model_metrics_p
 def export_datasets(preds: DataFrame, runs: DataFrame, attrs: DataFrame, clean: DataFrame) -> dict:
     """The eight reporting datasets for the latest runs, as lazy DataFrames."""
     latest = broadcast_if_small(run_ops.latest_run_per_model(runs).select("model_type", RUN))
-    lp = scores.distinct_predictions(preds.join(latest.select(RUN), RUN, "left_semi"))
+    lp = scores.distinct_predictions(restrict_to_keys(preds, latest, RUN))
     metrics = scores.cv_metrics_long(lp).join(latest, RUN)
     roc = scores.roc_curve(lp).join(latest, RUN)
     pr = scores.pr_curve(lp).join(latest, RUN)
@@ -198,7 +198,7 @@ def export_datasets(preds: DataFrame, runs: DataFrame, attrs: DataFrame, clean:
               .unionByName(pr.select("model_type", RUN, F.lit("pr").alias("curve"), "point",
                                      F.col("recall").alias("x_value"), F.col("precision").alias("y_value"))))
     best = run_ops.best_model_choice(preds, runs).filter(F.col("rule") == "pooled").select(RUN, "model_type")
-    grid = scores.threshold_sweep(lp.join(best.select(RUN), RUN, "left_semi")).join(best, RUN)
+    grid = scores.threshold_sweep(restrict_to_keys(lp, best, RUN)).join(best, RUN)
     return {
         "cohort_cleaned": clean_ops.cohort_export(clean),
         "model_metrics_aggregate": metrics.filter(F.col("fold").isNull()),
