@@ -217,10 +217,17 @@ def export_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFra
 
     Each dataset replaces its earlier export; counts are taken from the files read back.
     """
-    rows = []
-    for name, df in export_datasets(preds, runs, attrs, clean).items():
-        path = os.path.join(out_dir, name)
-        sinks.write_csv(df, path)
-        n = spark.read.option("header", True).option("multiLine", True).csv(path).count()
-        rows.append((name, n))
+    from pyspark import StorageLevel
+
+    # The cohort feeds two datasets; compute it once for the whole export.
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = []
+        for name, df in export_datasets(preds, runs, attrs, clean).items():
+            path = os.path.join(out_dir, name)
+            sinks.write_csv(df, path)
+            n = spark.read.option("header", True).option("multiLine", True).csv(path).count()
+            rows.append((name, n))
+    finally:
+        clean.unpersist()
     return spark.createDataFrame(rows, "dataset string, row_count long")
