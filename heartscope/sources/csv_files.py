@@ -27,7 +27,10 @@ def read_raw_csv(spark: SparkSession, path: str, names: list[str], id_column: st
     before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_file", "_block").orderBy("_pos")
-    return (located.join(F.broadcast(offsets), ["_file", "_block"])
+    from heartscope.operators.joins import broadcast_if_small
+
+    # One row per input split: broadcast while that count is small, else a shuffle join.
+    return (located.join(broadcast_if_small(offsets), ["_file", "_block"])
             .select((F.col("_offset") + F.row_number().over(within)).cast("long").alias(id_column), *names))
 
 
