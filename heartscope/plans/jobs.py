@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heartscope import config
 from heartscope.functions.labels import age_band, outcome, predicted_class, target_label
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops

@@ -66,10 +66,12 @@ def validate_intake_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lag per site: lines, lines received more than 30 days after the exam, maximum and median lag."""
     return intake_checks.late_arrival_report(intake.landed_lines(_tables(spark, data_dir).intake_lines))
 
 
 def approx_distinct_records_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct records each site delivered, cheap over the whole history."""
     return intake_checks.approx_distinct_records_by_site(_tables(spark, data_dir).intake_lines)
 
 
@@ -84,18 +86,22 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def band_age(spark, data_dir):
+    """Right-closed age band of every cleaned record."""
     return clean_ops.band_age(_clean(spark, data_dir))
 
 
 def cohort_export(spark, data_dir):
+    """The cleaned cohort with label text and age band, as exported for reporting."""
     return clean_ops.cohort_export(_clean(spark, data_dir))
 
 
 def imputation_audit(spark, data_dir):
+    """Every cleaned record whose vessel count or thal value was filled, one row per filled column."""
     return clean_ops.imputation_audit(_clean(spark, data_dir))
 
 
 def record_card(spark, data_dir):
+    """Each cleaned record as (feature, display text) rows for a record card."""
     return clean_ops.record_card(_clean(spark, data_dir))
 
 
@@ -112,6 +118,7 @@ def cohort_filter(spark, data_dir):
 
 
 def cohort_kpis(spark, data_dir):
+    """Headline figures of the default cohort: size, positives, prevalence and median measurements."""
     c = _clean(spark, data_dir)
     return profile.cohort_kpis(c, *_cohort_defaults(c))
 
@@ -129,30 +136,37 @@ def _checks(spark, data_dir, types=None) -> DataFrame:
 
 
 def dq_row_count(spark, data_dir):
+    """Row-count check: current records against one per delivered record id."""
     return quality.select_checks(_checks(spark, data_dir, ["row_count"]), "row_count")
 
 
 def dq_duplicate_rows(spark, data_dir):
+    """Records repeating another record's clinical text under a different id."""
     return quality.select_checks(_checks(spark, data_dir, ["duplicate_rows"]), "duplicate_rows")
 
 
 def dq_missing_count(spark, data_dir):
+    """Missing values (null, empty or '?') per clinical field."""
     return quality.select_checks(_checks(spark, data_dir, ["missing_count"]), "missing_count")
 
 
 def dq_unexpected_category(spark, data_dir):
+    """Distinct truncated codes outside each coded field's allowed set."""
     return quality.select_checks(_checks(spark, data_dir, ["unexpected_category"]), "unexpected_category")
 
 
 def dq_unexpected_value(spark, data_dir):
+    """Records whose vessel count or thal text is not an allowed exact string."""
     return quality.select_checks(_checks(spark, data_dir, ["unexpected_value"]), "unexpected_value")
 
 
 def dq_out_of_range(spark, data_dir):
+    """Records with measurements outside plausible clinical ranges."""
     return quality.select_checks(_checks(spark, data_dir, ["out_of_range"]), "out_of_range")
 
 
 def dq_outlier_iqr(spark, data_dir):
+    """Values outside Tukey fences per continuous measurement (informational)."""
     return quality.select_checks(_checks(spark, data_dir, ["outlier_iqr"]), "outlier_iqr")
 
 
@@ -178,23 +192,28 @@ def dq_suite(spark, data_dir):
 
 
 def dq_suite_by_site(spark, data_dir):
+    """The quality checks computed separately for every delivering site."""
     return quality.check_rows(_current(spark, data_dir), group=["site_code"], per_group_row_count=True)
 
 
 def dq_latest_batch(spark, data_dir):
+    """Checks of the newest stored batch, one per check (copies of a batch written twice dropped)."""
     return quality.latest_batch(_tables(spark, data_dir).dq_checks)
 
 
 def dq_summary(spark, data_dir):
+    """Checks, passes and failures per check type of the newest batch, with a total row."""
     return quality.summary(quality.latest_batch(_tables(spark, data_dir).dq_checks))
 
 
 def dq_report_rows(spark, data_dir):
+    """Report line per check of the newest batch: heading, result text, status and action."""
     batch = quality.latest_batch(_tables(spark, data_dir).dq_checks)
     return quality.report_rows(batch, clean_ops.imputation_audit(_clean(spark, data_dir)))
 
 
 def dq_report(spark, data_dir):
+    """Summary of the newest batch; writes its report lines and the imputation audit."""
     from heartscope.plans import jobs
 
     return jobs.dq_report(_tables(spark, data_dir).dq_checks, _clean(spark, data_dir),
@@ -202,6 +221,7 @@ def dq_report(spark, data_dir):
 
 
 def dq_clean_run(spark, data_dir):
+    """Check current records, append the batch to the quality history, rebuild the cleaned table."""
     from heartscope.plans import jobs
 
     clean, _summary = jobs.dq_clean_run(
@@ -211,6 +231,7 @@ def dq_clean_run(spark, data_dir):
 
 
 def clean_summary(spark, data_dir):
+    """One-row summary of a cleaning run: checks written and failed, cohort rows, positives, imputed counts."""
     from heartscope.plans import jobs
 
     return jobs.clean_summary(spark, _checks(spark, data_dir), _clean(spark, data_dir))
@@ -223,78 +244,96 @@ def _preds(spark, data_dir):
 
 
 def prediction_outcome(spark, data_dir):
+    """Every stored prediction classified at 0.5 and labelled true/false positive/negative."""
     return scores.prediction_outcome(_preds(spark, data_dir))
 
 
 def confusion_matrix(spark, data_dir):
+    """True and false positives and negatives of every run at 0.5."""
     return scores.confusion_matrix(_preds(spark, data_dir))
 
 
 def classification_metrics(spark, data_dir):
+    """Accuracy, precision, recall and F1 of every run at 0.5."""
     return scores.classification_metrics(_preds(spark, data_dir))
 
 
 def roc_auc(spark, data_dir):
+    """Area under the ROC curve of every run with both classes (ties count half)."""
     return scores.roc_auc(_preds(spark, data_dir))
 
 
 def average_precision(spark, data_dir):
+    """Average precision of every run with positives."""
     return scores.average_precision(_preds(spark, data_dir))
 
 
 def brier_score(spark, data_dir):
+    """Mean squared probability error of every run, ranked best first."""
     return scores.brier_score(_preds(spark, data_dir))
 
 
 def cv_metrics_long(spark, data_dir):
+    """Seven metrics per fold and pooled per run, six decimals, long form."""
     return scores.cv_metrics_long(_preds(spark, data_dir))
 
 
 def roc_curve(spark, data_dir):
+    """ROC points of every run, collinear interior points dropped."""
     return scores.roc_curve(_preds(spark, data_dir))
 
 
 def pr_curve(spark, data_dir):
+    """Precision-recall points of every run, from (0, 1), with the prevalence baseline."""
     return scores.pr_curve(_preds(spark, data_dir))
 
 
 def curve_area(spark, data_dir):
+    """Trapezoid areas under every run's ROC and precision-recall curves."""
     p = scores.distinct_predictions(_preds(spark, data_dir))
     return scores.curve_area(scores.roc_curve(p), scores.pr_curve(p))
 
 
 def calibration_curve(spark, data_dir):
+    """Ten-quantile reliability table of every non-baseline run."""
     t = _tables(spark, data_dir)
     return scores.calibration_curve(t.predictions, t.model_runs)
 
 
 def threshold_sweep(spark, data_dir):
+    """Counts and rates of every run at thresholds 0.05 to 0.95."""
     return scores.threshold_sweep(_preds(spark, data_dir))
 
 
 def operating_point(spark, data_dir):
+    """The sweep row nearest 0.5 for every run."""
     return scores.operating_point(scores.threshold_sweep(_preds(spark, data_dir)), config.DEFAULT_THRESHOLD)
 
 
 def sweep_long(spark, data_dir):
+    """Precision, recall and F1 of the sweep in long form."""
     return scores.sweep_long(scores.threshold_sweep(_preds(spark, data_dir)))
 
 
 def cv_stability(spark, data_dir):
+    """Box statistics of every run's per-fold metrics."""
     return profile.cv_stability(scores.cv_metrics_long(_preds(spark, data_dir)))
 
 
 def approx_roc_auc(spark, data_dir):
+    """AUC from scores binned to 100,000 bins, for monitoring many runs cheaply."""
     return scores.approx_roc_auc(_preds(spark, data_dir))
 
 
 def isotonic_calibration_map(spark, data_dir):
+    """Monotone map from each run's scores to observed outcome rates."""
     from heartscope.operators import isotonic
 
     return isotonic.calibration_map(_preds(spark, data_dir))
 
 
 def example_records(spark, data_dir):
+    """Most confident true positive and false negative of every run."""
     return attr_ops.example_records(scores.prediction_outcome(_preds(spark, data_dir)))
 
 
@@ -321,6 +360,7 @@ def subgroup_metrics(spark, data_dir):
 
 
 def subgroup_metrics_by_site(spark, data_dir):
+    """AUC and recall of the latest runs at each delivering site."""
     t = _tables(spark, data_dir)
     p = run_ops.latest_predictions(t.predictions, t.model_runs)
     sites = _current(spark, data_dir).select("record_id", "site_code")
@@ -331,25 +371,30 @@ def subgroup_metrics_by_site(spark, data_dir):
 # ---------------------------------------------------------------- runs and views
 
 def latest_run_per_model(spark, data_dir):
+    """Newest run of each model type."""
     return run_ops.latest_run_per_model(_tables(spark, data_dir).model_runs)
 
 
 def run_predictions(spark, data_dir):
+    """Predictions of the latest run of each model type, with the model type."""
     t = _tables(spark, data_dir)
     return run_ops.run_predictions(t.predictions, t.model_runs)
 
 
 def best_model_choice(spark, data_dir):
+    """Best model type by mean per-fold AUC and by pooled AUC."""
     t = _tables(spark, data_dir)
     return run_ops.best_model_choice(t.predictions, t.model_runs)
 
 
 def model_leaderboard(spark, data_dir):
+    """Pooled metrics of the latest run per model type, best AUC first."""
     t = _tables(spark, data_dir)
     return run_ops.model_leaderboard(t.predictions, t.model_runs)
 
 
 def evaluate_latest_runs(spark, data_dir):
+    """Pooled metrics of the latest runs with the best type marked; writes curves and confusion counts."""
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
@@ -357,16 +402,19 @@ def evaluate_latest_runs(spark, data_dir):
 
 
 def model_comparison_view(spark, data_dir):
+    """Pooled metrics of every run in the registry."""
     t = _tables(spark, data_dir)
     return run_ops.model_comparison_view(t.predictions, t.model_runs)
 
 
 def record_summary_view(spark, data_dir):
+    """Every cleaned record with the newest run's prediction, if any."""
     t = _tables(spark, data_dir)
     return run_ops.record_summary_view(_clean(spark, data_dir), t.predictions, t.model_runs)
 
 
 def predictions_enriched(spark, data_dir):
+    """Latest runs' predictions with record attributes, label text and outcome."""
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
@@ -374,11 +422,13 @@ def predictions_enriched(spark, data_dir):
 
 
 def cascade_prune(spark, data_dir):
+    """Predictions whose run and record still exist."""
     t = _tables(spark, data_dir)
     return run_ops.cascade_prune(t.predictions, t.model_runs, _current(spark, data_dir))
 
 
 def constraint_violations(spark, data_dir):
+    """Breaches of key, range and reference rules of the stored tables, per rule."""
     t = _tables(spark, data_dir)
     return run_ops.constraint_violations(t.predictions, t.attributions, t.model_runs,
                                          _current(spark, data_dir), t.screening_sites)
@@ -403,27 +453,33 @@ def _attrs(spark, data_dir):
 
 
 def global_importance(spark, data_dir):
+    """Mean absolute attribution per feature and rank for every explained run."""
     return attr_ops.global_importance(_attrs(spark, data_dir))
 
 
 def top_features(spark, data_dir):
+    """The three most important features of every explained run."""
     return attr_ops.top_features(attr_ops.global_importance(_attrs(spark, data_dir)), 3)
 
 
 def rank_comparison(spark, data_dir):
+    """Feature ranks under the latest explained run of every model type."""
     t = _tables(spark, data_dir)
     return attr_ops.rank_comparison(t.attributions, t.model_runs)
 
 
 def shap_summary_points(spark, data_dir):
+    """Attributions beside numeric or coded feature values, for summary plots."""
     return attr_ops.shap_summary_points(_attrs(spark, data_dir))
 
 
 def shap_waterfall(spark, data_dir):
+    """Waterfall steps of every explained record, the tail merged into one step."""
     return attr_ops.shap_waterfall(_attrs(spark, data_dir))
 
 
 def top_drivers(spark, data_dir):
+    """Three strongest risk-raising and risk-lowering features of every explained record."""
     return attr_ops.top_drivers(_attrs(spark, data_dir))
 
 
@@ -439,21 +495,25 @@ def record_explanation(spark, data_dir):
 
 
 def importance_export(spark, data_dir):
+    """Global importance of the latest runs with their model type."""
     t = _tables(spark, data_dir)
     return attr_ops.importance_export(t.attributions, t.model_runs)
 
 
 def attribution_export(spark, data_dir):
+    """Attributions of the latest runs joined to their predictions, with direction."""
     t = _tables(spark, data_dir)
     return attr_ops.attribution_export(t.attributions, t.predictions, t.model_runs)
 
 
 def importance_summary_view(spark, data_dir):
+    """Global importance of the newest run in the registry (empty if not explained)."""
     t = _tables(spark, data_dir)
     return attr_ops.importance_summary_view(t.attributions, t.model_runs)
 
 
 def backfill_feature_values(spark, data_dir):
+    """Fill missing feature text of stored attributions from the cleaned records."""
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
@@ -465,50 +525,62 @@ def backfill_feature_values(spark, data_dir):
 # ---------------------------------------------------------------- profiling
 
 def class_distribution(spark, data_dir):
+    """Records and share per label class."""
     return profile.class_distribution(_clean(spark, data_dir))
 
 
 def category_crosstab(spark, data_dir):
+    """Records per categorical level and label class, zeros included."""
     return profile.category_crosstab(_clean(spark, data_dir))
 
 
 def prevalence_by_age_band(spark, data_dir):
+    """Prevalence per age band and the riskiest band."""
     return profile.prevalence_by_age_band(_clean(spark, data_dir))
 
 
 def prevalence_by_site_rollup(spark, data_dir):
+    """Records, positives and prevalence by site and age band with subtotals."""
     return profile.prevalence_by_site_rollup(_clean(spark, data_dir, keep=["site_code"]))
 
 
 def correlation_matrix(spark, data_dir):
+    """Pearson correlations of numeric features and the label, every ordered pair."""
     return profile.correlation_matrix(_clean(spark, data_dir))
 
 
 def box_stats(spark, data_dir):
+    """Box statistics of each continuous feature per label class."""
     return profile.box_stats(_clean(spark, data_dir))
 
 
 def histogram_by_class(spark, data_dir):
+    """Thirty-bin histograms of each continuous feature per class."""
     return profile.histogram_by_class(_clean(spark, data_dir))
 
 
 def kde_by_class(spark, data_dir):
+    """Gaussian density curves of each continuous feature per class."""
     return profile.kde_by_class(_clean(spark, data_dir))
 
 
 def kde_by_age_sex(spark, data_dir):
+    """Age density curves per sex and class, with group sizes."""
     return profile.kde_by_age_sex(_clean(spark, data_dir))
 
 
 def filter_domains(spark, data_dir):
+    """Value domains of the cohort and model filters."""
     return profile.filter_domains(_clean(spark, data_dir), _tables(spark, data_dir).model_runs)
 
 
 def approx_feature_quantiles(spark, data_dir):
+    """Approximate quartiles of each continuous feature per site."""
     return profile.approx_feature_quantiles(_clean(spark, data_dir, keep=["site_code"]))
 
 
 def key_insights(spark, data_dir):
+    """One-row program headline: best model, top linear factors, prevalence by sex, riskiest band."""
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
@@ -524,18 +596,21 @@ def _folded(spark, data_dir, k=config.DEFAULT_FOLDS, seed=config.DEFAULT_SEED):
 
 
 def stratified_folds(spark, data_dir):
+    """Reproducible class-balanced fold of every labelled record."""
     from heartscope.operators import folds
 
     return folds.stratified_folds(_clean(spark, data_dir), config.DEFAULT_FOLDS, config.DEFAULT_SEED)
 
 
 def fold_features(spark, data_dir):
+    """Model inputs of every held-out record, from statistics of the other folds only."""
     from heartscope.operators import folds
 
     return folds.fold_features(_folded(spark, data_dir), config.DEFAULT_FOLDS)
 
 
 def majority_baseline_cv(spark, data_dir):
+    """Majority class of the other folds as the floor model."""
     from heartscope.operators import models
 
     return models.majority_baseline_cv(_folded(spark, data_dir))
@@ -548,26 +623,32 @@ def _cv(spark, data_dir, model_type):
 
 
 def logistic_l2_cv(spark, data_dir):
+    """Cross-validated L2 logistic regression, one held-out probability per record."""
     return _cv(spark, data_dir, "logistic_regression")
 
 
 def logistic_l1_cv(spark, data_dir):
+    """Cross-validated L1 logistic regression, one held-out probability per record."""
     return _cv(spark, data_dir, "logistic_regression_l1")
 
 
 def random_forest_cv(spark, data_dir):
+    """Cross-validated random forest, one held-out probability per record."""
     return _cv(spark, data_dir, "random_forest")
 
 
 def boosting_cv(spark, data_dir):
+    """Cross-validated gradient boosting with early stopping, one held-out probability per record."""
     return _cv(spark, data_dir, "hist_gradient_boosting")
 
 
 def calibrated_boosting_cv(spark, data_dir):
+    """Cross-validated boosting with averaged isotonic calibrators."""
     return _cv(spark, data_dir, "hist_gradient_boosting_calibrated")
 
 
 def logistic_fit_full(spark, data_dir):
+    """L2 logistic coefficients fitted on the whole labelled cohort."""
     from heartscope.operators import models
 
     return models.fit_full_logistic(_clean(spark, data_dir))
@@ -593,6 +674,7 @@ def stream_intake_upsert(spark, data_dir):
 
 
 def stream_daily_site_counts(spark, data_dir):
+    """Stream the delivered lines into per-site daily counts, quarantining late lines."""
     from heartscope.streaming import intake as stream_intake
 
     out = table_path(spark, data_dir, "stream_daily_counts")
@@ -601,6 +683,7 @@ def stream_daily_site_counts(spark, data_dir):
 
 
 def stream_prediction_monitor(spark, data_dir):
+    """Stream prediction exports into running confusion counts and Brier scores per run."""
     from heartscope.streaming import predictions as stream_preds
 
     out = table_path(spark, data_dir, "stream_prediction_monitor")

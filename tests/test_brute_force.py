@@ -2,12 +2,11 @@
 
 import math
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from heartscope import config
-from heartscope.operators import folds, models, scores
+from heartscope.operators import folds, models
 from heartscope.plans import queries
 
 

@@ -1,6 +1,5 @@
 """Properties of folds, fold-local encoding, cross-validated models and linear attributions."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
