@@ -219,14 +219,20 @@ def export_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFra
     from pyspark import StorageLevel
 
     # The cohort feeds two datasets; compute it once for the whole export.
+    from concurrent.futures import ThreadPoolExecutor
+
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def export(item):
+        name, df = item
+        path = os.path.join(out_dir, name)
+        sinks.write_csv(df, path)
+        return name, spark.read.option("header", True).option("multiLine", True).csv(path).count()
+
     try:
-        rows = []
-        for name, df in export_datasets(preds, runs, attrs, clean).items():
-            path = os.path.join(out_dir, name)
-            sinks.write_csv(df, path)
-            n = spark.read.option("header", True).option("multiLine", True).csv(path).count()
-            rows.append((name, n))
+        # The eight writes are independent Spark jobs; submitting them together keeps the cluster busy.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = list(pool.map(export, export_datasets(preds, runs, attrs, clean).items()))
     finally:
         clean.unpersist()
     return spark.createDataFrame(rows, "dataset string, row_count long")
