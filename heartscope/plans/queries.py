@@ -37,7 +37,7 @@ def _clean(spark, data_dir, keep: list[str] | None = None) -> DataFrame:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 # ---------------------------------------------------------------- intake

@@ -55,7 +55,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_id: str |
                 sinks.replace_table(read_table(spark, data_dir, "dq_checks"), history)
             current = spark.read.parquet(paths["current_records"])
             expected = spark.read.parquet(paths["ingest"]).select("record_id").distinct().count()
-            started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+            started = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
             clean, _ = jobs.dq_clean_run(spark, current, expected, started, history, paths[stage])
             return clean.count()
         if stage == "evaluation":
@@ -75,7 +75,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_id: str |
             continue
         n = run(stage)
         row = spark.createDataFrame(
-            [(refresh_id, stage, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), int(n))], LEDGER_SCHEMA)
+            [(refresh_id, stage, dt.datetime.now(dt.timezone.utc), int(n))], LEDGER_SCHEMA)
         sinks.append_table(row, ledger_path)
         if fail_after == stage:
             raise RuntimeError(f"refresh stopped after stage {stage}")

@@ -73,6 +73,11 @@ def run_intake_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint
     return current_from_deltas(spark, deltas)
 
 
+def utc_date(ts: str) -> F.Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86_400).cast("int"))
+
+
 def _lag_seconds() -> F.Column:
     micros = F.unix_micros("received_at") - F.unix_micros("exam_time")
     return (micros / F.lit(1_000_000)).cast("long")
@@ -100,7 +105,7 @@ def run_daily_site_counts(spark: SparkSession, source: str, out_dir: str, checkp
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(
             "source_file", "line_no", "record_id", canonical_code("site_code").alias("site_code"),
-            "exam_time", "received_at", F.to_date("exam_time").alias("exam_day"),
+            "exam_time", "received_at", utc_date("exam_time").alias("exam_day"),
             (parse_number("num") >= 1).cast("int").alias("positive"),
             _late().alias("late"), _lag_seconds().alias("lag_seconds")).persist()
         try:
