@@ -319,3 +319,24 @@ def approx_roc_auc(preds: DataFrame, bins: int = 100_000) -> DataFrame:
               .agg(F.count_if(F.col(Y) == 1).alias("pos"), F.count_if(F.col(Y) != 1).alias("neg")))
     r = auc_ap_from_cumulative(cumulative(counts, [RUN]), [RUN])
     return r.filter(F.col("roc_auc").isNotNull()).select(RUN, F.col("roc_auc").alias("roc_auc_approx"))
+
+
+def subgroup_calibration(scored: DataFrame, run_rows: DataFrame, keys: list[str], bins: int = 10) -> DataFrame:
+    """Reliability table per subgroup on the run-wide quantile bins.
+
+    ``scored`` has model_run_id, the subgroup ``keys``, probability and label;
+    ``run_rows`` holds each run's predictions once. Bin edges are the run's
+    1/bins .. (bins-1)/bins probability quantiles over all its rows, so subgroups
+    of one run share bins and can be compared bin by bin.
+    """
+    counts = scored.groupBy(RUN, *keys, F.col(P).alias("p")).agg(
+        F.count_if(F.col(Y) == 1).alias("pos"), F.count(F.lit(1)).alias("cnt"))
+    qs = [i / bins for i in range(1, bins)]
+    edges = (run_rows.groupBy(RUN, F.col(P).alias("p")).agg(F.count(F.lit(1)).alias("cnt")).groupBy(RUN)
+             .agg(F.percentile(F.col("p"), F.array(*[F.lit(q) for q in qs]), F.col("cnt")).alias("edges")))
+    binned = counts.join(edges, RUN).select(
+        RUN, *keys, "p", "pos", "cnt", F.size(F.filter(F.col("edges"), lambda e: e < F.col("p"))).alias("bin"))
+    return binned.groupBy(RUN, *keys, "bin").agg(
+        F.sum("cnt").alias("n"),
+        (F.sum(F.col("p") * F.col("cnt")) / F.sum("cnt")).alias("prob_pred"),
+        (F.sum("pos") / F.sum("cnt")).alias("prob_true"))

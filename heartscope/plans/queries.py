@@ -767,3 +767,17 @@ def record_card_labels(spark, data_dir):
     card = clean_ops.record_card(_clean(spark, data_dir))
     return card.select("record_id", "feature_name", feature_label("feature_name").alias("feature_label"),
                        "value_text", value_label("feature_name", "value_text").alias("value_label"))
+
+
+def subgroup_calibration(spark, data_dir):
+    """Reliability tables of the latest non-baseline runs within sex and age-band subgroups."""
+    from heartscope.functions.labels import age_band
+
+    t = _tables(spark, data_dir)
+    p = run_ops.latest_predictions(t.predictions, t.model_runs).filter(F.col("model_type") != config.BASELINE_MODEL)
+    c = _clean(spark, data_dir).select("record_id", "sex", age_band("age").alias("age_band"))
+    dims = F.array(*[F.struct(F.lit(d).alias("subgroup_type"), F.col(d).alias("subgroup")) for d in ["sex", "age_band"]])
+    long = (p.join(c, "record_id", "left").select("model_type", "model_run_id", scores.P, scores.Y, F.inline(dims))
+            .filter(F.col("subgroup").isNotNull()))
+    return scores.subgroup_calibration(long, p, ["model_type", "subgroup_type", "subgroup"]).select(
+        "model_type", "model_run_id", "subgroup_type", "subgroup", "bin", "n", "prob_pred", "prob_true")
