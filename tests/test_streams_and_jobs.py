@@ -97,3 +97,35 @@ def test_refresh_resumes_after_a_failure(spark, sf_small):
     ledger = refresh.refresh(spark, sf_small, out, "r1").collect()
     stages = sorted((r["stage_order"], r["stage"]) for r in ledger)
     assert [s for _, s in stages] == refresh.STAGES
+
+
+def _drop_last_commit(ckpt):
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_replayed_batch_after_a_crash_is_counted_once(spark):
+    rows = _lines()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = os.path.join(base, "landing")
+    _land(spark, rows, src, 4)
+    out, ckpt = os.path.join(base, "out"), os.path.join(base, "ck")
+    first = stream_intake.run_daily_site_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    expected = sorted(map(tuple, first.collect()))
+    # A stop after the sink wrote batch n but before the checkpoint recorded it: n runs again.
+    replayed = _drop_last_commit(ckpt)
+    again = stream_intake.run_daily_site_counts(spark, src, out, ckpt, max_files_per_trigger=1)
+    assert sorted(map(tuple, again.collect())) == expected
+    batches = {r["batch_id"] for r in spark.read.parquet(os.path.join(out, "ontime_lines")).select("batch_id").distinct().collect()}
+    assert replayed in batches and len(batches) == 4
+
+    up_out, up_ck = os.path.join(base, "up"), os.path.join(base, "up_ck")
+    cur = sorted(map(tuple, stream_intake.run_intake_upsert(spark, src, up_out, up_ck, max_files_per_trigger=1).collect()))
+    _drop_last_commit(up_ck)
+    assert sorted(map(tuple, stream_intake.run_intake_upsert(spark, src, up_out, up_ck,
+                                                             max_files_per_trigger=1).collect())) == cur
