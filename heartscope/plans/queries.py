@@ -363,7 +363,7 @@ def subgroup_metrics_by_site(spark, data_dir):
     """AUC and recall of the latest runs at each delivering site."""
     t = _tables(spark, data_dir)
     p = run_ops.latest_predictions(t.predictions, t.model_runs)
-    sites = _current(spark, data_dir).select("record_id", "site_code")
+    sites = intake.current_records(t.intake_lines, ["record_id", "site_code"])
     j = p.join(sites, "record_id", "left").filter(F.col("site_code").isNotNull())
     return scores.subgroup_metrics(j, ["model_type", "site_code"])
 
@@ -424,14 +424,15 @@ def predictions_enriched(spark, data_dir):
 def cascade_prune(spark, data_dir):
     """Predictions whose run and record still exist."""
     t = _tables(spark, data_dir)
-    return run_ops.cascade_prune(t.predictions, t.model_runs, _current(spark, data_dir))
+    return run_ops.cascade_prune(t.predictions, t.model_runs, intake.current_ids(t.intake_lines))
 
 
 def constraint_violations(spark, data_dir):
     """Breaches of key, range and reference rules of the stored tables, per rule."""
     t = _tables(spark, data_dir)
     return run_ops.constraint_violations(t.predictions, t.attributions, t.model_runs,
-                                         _current(spark, data_dir), t.screening_sites)
+                                         intake.current_records(t.intake_lines, ["record_id", "site_code"]),
+                                         t.screening_sites)
 
 
 def register_run(spark, data_dir):

@@ -39,19 +39,27 @@ def landed_lines(lines: DataFrame) -> DataFrame:
     return canonical_lines(lines).dropDuplicates(["source_file", "line_no"])
 
 
-def current_records(lines: DataFrame) -> DataFrame:
+def current_records(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record_id: its latest version.
 
     Identical copies of a line cannot change a ``max_by``, so the landed-line
     de-duplication is not needed first; this is one map-side-combined shuffle.
+    ``columns`` limits the carried columns (the scan then reads only those and
+    the version order).
     """
     canon = canonical_lines(lines)
-    others = [c for c in config.INTAKE_COLUMNS if c != "record_id"]
+    wanted = columns or config.INTAKE_COLUMNS
+    others = [c for c in config.INTAKE_COLUMNS if c != "record_id" and c in wanted]
     best = F.max_by(F.struct(*others), F.struct(*VERSION_ORDER))
     return (canon.groupBy("record_id").agg(best.alias("r"))
             .select("record_id", *[F.col(f"r.{c}").alias(c) for c in others]))
 
 
+def current_ids(lines: DataFrame) -> DataFrame:
+    """Ids that have a current version: every delivered record id."""
+    return lines.select("record_id").distinct()
+
+
 def upsert_current(current: DataFrame | None, new_lines: DataFrame) -> DataFrame:
     """Merge new lines into a current-record table: new ids are inserted, older versions replaced."""
     if current is None:
