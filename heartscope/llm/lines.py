@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heartscope.llm.common import whole_row
+from heartscope.llm.common import pinned, whole_row
 
 #: The base-2 logarithm of a sketch's size; estimates then err by about 3 %.
 SKETCH_LOG_SIZE = 10
@@ -24,16 +24,14 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 
     Null sites count as none. ``sites`` is exact near the threshold and an estimate beyond.
     """
-    # A line needs that many occurrences at least; this spares sketches for lines that stand alone.
-    often = lines.groupBy("line").agg(F.count("site").alias("n"), F.min("at").alias("first")).filter(
-        F.col("n") >= min_sites).select("line", "first")
-    seen = lines.select("line", "site").join(often, "line").filter("site is not null")
-    spread = seen.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"))
-    near = F.abs(F.col("sites") - min_sites) <= F.ceil(F.lit(min_sites * MARGIN))
-    exact = (seen.join(spread.filter(near), "line", "left_semi").distinct().groupBy("line")
-             .agg(F.count("site").alias("sites")))
-    return spread.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites).join(often, "line")
+    spread = lines.groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LOG_SIZE))).alias("sites"),
+        F.min("at").alias("first")).filter(F.col("sites") >= min_sites * (1 - MARGIN))
+    near = F.col("sites") <= min_sites * (1 + MARGIN)
+    # Distinct before the join: a line then has a row for each site at most, however frequent it is.
+    exact = (lines.select("line", "site").distinct().join(spread.filter(near), "line")
+             .groupBy("line").agg(F.count("site").alias("sites"), F.first("first").alias("first")))
+    return spread.filter(~near).unionByName(exact).filter(F.col("sites") >= min_sites)
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_id", text_col: str = "text",
@@ -52,8 +50,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_
     placed = docs.select(F.col(id_col).alias("id"), name.alias("name"), F.col(site_col).cast("string").alias("site"),
                          F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "line"))
     at = F.struct(F.col("id").isNull(), F.col("id"), F.col("name"), F.col("place"))
-    lines = placed.withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).filter("line <> ''").select(
-        F.xxhash64("line").alias("line"), "site", at.alias("at"))
+    lines = pinned(placed.withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).filter("line <> ''").select(
+        F.xxhash64("line").alias("line"), "site", at.alias("at")))
     common = widespread_lines(lines, min_sites)
     drops = (lines.join(common, "line").filter(F.col("at") != F.col("first"))
              .groupBy(F.col("at.name").alias("in_row"), F.col("at.id").alias("in_id"))
