@@ -9,6 +9,7 @@ how far the text can be compressed at all.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -65,22 +66,29 @@ def calibrated(x: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return scale, weights
 
 
-def fit(labelled: DataFrame, max_texts: int = 3000, max_chars: int = 16_000_000, dictionary_bytes: int = 112_640,
-        id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Learn from rows labelled 1 (good) or 0 (bad).
+def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, max_chars: int = 16_000_000,
+        dictionary_bytes: int = 112_640, id_col: str = "doc_id", text_col: str = "text",
+        label_col: str = "quality") -> QualityModel:
+    """Learn from the texts of ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
 
-    At most ``max_texts`` texts of each label are used, those with the smallest id
-    hashes, and of these no more than ``max_chars`` characters; a third of them
-    calibrate the score. Rows without text or label are left out. With fewer than
-    20 texts of either label there is nothing to learn, which is an error.
+    At most ``max_texts`` documents of each label are used, those with the
+    smallest id hashes, and of these no more than ``max_chars`` characters; a
+    third of them calibrate the score. Null and empty texts and null labels teach
+    nothing. With fewer than 20 texts of either label there is nothing to learn,
+    which is an error.
     """
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
+        docs.select(F.col(id_col).alias("id")), "id")
     by_label = {}
     for label in (1, 0):
-        rows = (labelled.filter((F.col(label_col) == label) & (F.length(text_col) > 0))
-                .select(F.xxhash64(id_col).alias("at"), F.col(text_col).alias("text")))
-        first = rows.orderBy("at", "text").limit(max_texts)
+        # Chosen by id alone, so that no other document's text is moved.
+        chosen = marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_texts)
+        texts = (docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+                 .join(F.broadcast(chosen.select("id").distinct()), "id").select("text"))
         held = Budget(max_chars)
-        by_label[label] = [r["text"] for r in first.toLocalIterator() if held.take(len(r["text"]))]
+        # The order of rows may vary between runs; which texts are used must not.
+        by_label[label] = [t for t in sorted((r["text"] for r in texts.collect()), key=lambda t: zlib.crc32(t.encode()))
+                           if held.take(len(t))]
         if len(by_label[label]) < 20:
             raise ValueError(f"{len(by_label[label])} texts have label {label}; 20 are needed")
     shared = {label: zstandard.train_dictionary(dictionary_bytes, [t.encode() for i, t in enumerate(texts) if i % 3],

@@ -54,7 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chance that each document is of good quality; a fifth of the labels is held out from learning."""
     docs, labels = documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held = held_out(F.col("doc_id"), 5, 0)
-    model = quality.fit(docs.filter(~held).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    model = quality.fit(docs, labels.filter(~held))
     return docs.select("doc_id", held.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
                        ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
