@@ -20,14 +20,19 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c) -> Column:
+    """Text without the ASCII white space around it."""
+    return F.trim(col_of(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def canonical_code(c) -> Column:
-    """Trim spaces and upper-case ASCII letters only (other letters unchanged)."""
-    return F.translate(F.trim(col_of(c)), _LOWER, _UPPER)
+    """Trim white space and upper-case ASCII letters only (other letters unchanged)."""
+    return F.translate(trimmed(c), _LOWER, _UPPER)
 
 
 def parse_number(c) -> Column:
     """Trimmed text -> double when it is a plain decimal number, else null."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -38,14 +43,14 @@ def parse_int(c) -> Column:
 
 def parse_rounded(c, scale: int = 1) -> Column:
     """Parsed number rounded half away from zero on its decimal text."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     exact = F.round(t.try_cast("decimal(38,18)"), scale).cast("double")
     return F.when(t.rlike(NUMBER_PATTERN), F.coalesce(exact, F.round(t.try_cast("double"), scale)))
 
 
 def is_missing_text(c) -> Column:
     """Null, empty after trimming, or exactly '?' after trimming."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return c_isnull(c) | (t == "") | (t == "?")
 
 

@@ -170,7 +170,11 @@ def histogram_by_class(clean: DataFrame, features: list[str] | None = None, bins
     rng = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")) \
         .withColumn("w", (F.col("hi") - F.col("lo")) / bins)
     rng = broadcast_if_small(rng)
-    raw = F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1
+    guess = F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1
+    # The division may round across an edge, so the edges as reported decide.
+    edge = F.col("lo") + guess * F.col("w")
+    raw = (F.when(F.col("value") >= edge, guess + 1)
+           .when(F.col("value") < F.col("lo") + (guess - 1) * F.col("w"), guess - 1).otherwise(guess))
     b = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
     counts = long.join(rng, "feature").groupBy("feature", b.alias("bin"), T).agg(F.count(F.lit(1)).alias("n"))
     skeleton = rng.select("feature", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")) \

@@ -111,7 +111,7 @@ def check_rows(current: DataFrame, group: list[str] | None = None,
     for f in config.CLINICAL_FIELDS:
         m = F.col(f"miss_{f}")
         rows.append(row(f, "missing_count", m,
-                        F.when(m == 0, "No missing").otherwise(F.format_string("%d missing", m)), F.lit(1)))
+                        F.format_string("Records without a value: %d", m), F.lit(1)))
     for f in config.ALLOWED_CODES:
         bad = F.col(f"cat_{f}")
         rows.append(row(f, "unexpected_category", F.size(bad),
@@ -122,10 +122,10 @@ def check_rows(current: DataFrame, group: list[str] | None = None,
     for f in config.ALLOWED_STRINGS:
         v = F.col(f"val_{f}")
         rows.append(row(f, "unexpected_value", v,
-                        F.format_string("Rows outside the allowed strings: %d", v), v == 0))
+                        F.format_string("Records with any other text than the allowed: %d", v), v == 0))
     for f, (lo, hi) in config.CLINICAL_RANGES.items():
         v = F.col(f"rng_{f}")
-        rows.append(row(f, "out_of_range", v, F.lit(f"Outside [{_int_text(lo)}, {_int_text(hi)}]"), v == 0))
+        rows.append(row(f, "out_of_range", v, F.lit(f"Plausible from {_int_text(lo)} to {_int_text(hi)}"), v == 0))
     for f in config.CONTINUOUS if want_iqr else []:
         v = F.col(f"iqr_{f}")
         lo, hi = F.col(f"lo_{f}"), F.col(f"hi_{f}")
@@ -178,42 +178,25 @@ def summary(batch: DataFrame) -> DataFrame:
             .select("check_type", "checks", "passed", "failed"))
 
 
-def report_rows(batch: DataFrame, audit: DataFrame, max_ids: int = 20) -> DataFrame:
-    """Report line per check: heading, result text, status and recommended action.
+def report_rows(batch: DataFrame, audit: DataFrame) -> DataFrame:
+    """The checks of a batch as report lines: the check itself, then type_order, finding, status, action, n_filled.
 
-    Missing-value checks of imputed columns name the number of filled records
-    and the first ids (the full list stays in the imputation audit).
+    ``status`` is ``ok`` if there is nothing to see, ``open`` for a failed check
+    and ``note`` for a finding that fails none; ``action`` is null when all is ok.
+    ``n_filled`` counts the records whose missing value was filled in; the
+    imputation audit lists them.
     """
     from heartscope.functions.labels import literal_map
 
-    imputed = (audit.groupBy("column_name")
-               .agg(F.count(F.lit(1)).alias("n_imputed"),
-                    F.slice(F.array_sort(F.collect_list("record_id")), 1, max_ids).alias("first_ids")))
-    heads = literal_map({k: v[0] for k, v in config.CHECK_ACTIONS.items()})
-    ok = literal_map({k: v[1] for k, v in config.CHECK_ACTIONS.items()})
-    bad = literal_map({k: v[2] for k, v in config.CHECK_ACTIONS.items()})
+    def text_of(i: int):
+        return F.try_element_at(literal_map({k: v[i] for k, v in config.REPORT_TEXTS.items()}), F.col("check_type"))
+
+    filled = audit.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_filled"))
     order = literal_map({k: i for i, k in enumerate(config.CHECK_TYPE_ORDER)})
-    t, v, d = F.col("check_type"), F.col("check_value"), F.col("check_detail")
-    vi = v.cast("long")
-    result = (F.when(t == "row_count", F.format_string("%d records", vi))
-              .when(t == "duplicate_rows", F.format_string("%d duplicates", vi))
-              .when(t == "missing_count", F.format_string("%d missing", vi))
-              .when(t.isin("unexpected_category", "unexpected_value"),
-                    F.format_string("%d unexpected (%s)", vi, d))
-              .when(t == "out_of_range", F.format_string("%d out of range (%s)", vi, d))
-              .when(t == "outlier_iqr", F.format_string("%d flagged (%s)", vi, d))
-              .otherwise(v.cast("string")))
-    action = (F.when((t == "missing_count") & (F.coalesce(F.col("n_imputed"), F.lit(0)) > 0),
-                     F.format_string("Imputed for %d records (first ids %s); audit flag set",
-                                     F.col("n_imputed"), F.array_join(F.col("first_ids"), ", ")))
-              .when((t == "missing_count") & (v > 0), F.element_at(bad, t))
-              .when((t == "outlier_iqr") & (v > 0), F.lit("Retained: plausible extremes, kept for review"))
-              .when(F.col("passed") == 1, F.element_at(ok, t))
-              .otherwise(F.element_at(bad, t)))
-    return (batch.join(imputed, "column_name", "left")
-            .select("run_timestamp", F.try_element_at(order, t).alias("type_order"),
-                    F.coalesce(F.try_element_at(heads, t), t).alias("heading"),
-                    "column_name", "check_type", "check_value",
-                    result.alias("result"),
-                    F.when(F.col("passed") == 1, "PASS").otherwise("FAIL").alias("status"),
-                    action.alias("action")))
+    quiet = (F.col("check_value") == 0) | (F.col("check_type") == "row_count")
+    status = F.when(F.col("passed") == 0, "open").when(quiet, "ok").otherwise("note")
+    return (batch.join(filled, "column_name", "left")
+            .withColumn("n_filled", F.when(F.col("check_type") == "missing_count", F.coalesce("n_filled", F.lit(0))))
+            .select("check_id", "run_timestamp", *CHECK_COLUMNS, F.try_element_at(order, F.col("check_type")).alias("type_order"),
+                    F.concat_ws(" ", F.col("check_value").cast("long"), text_of(0)).alias("finding"),
+                    status.alias("status"), F.when(status != "ok", text_of(1)).alias("action"), "n_filled"))

@@ -112,13 +112,22 @@ def register_run(spark: SparkSession, registry_path: str, model_type: str, rando
 
 
 def seed_attribution_store(spark: SparkSession, attrs: DataFrame, store_path: str) -> None:
-    """Create the run-partitioned attribution store from a table, once."""
+    """Create the run-partitioned attribution store from a table, or add the table's new rows to it.
+
+    Stored rows win: what was filled in or explained again since stays as it is.
+    """
+    attrs = attrs.select(*attr_ops.ATTR_COLUMNS)
     if not sinks.table_exists(spark, store_path):
-        sinks.replace_table(attrs.select(*attr_ops.ATTR_COLUMNS), store_path, partition_by=[RUN])
+        sinks.replace_table(attrs, store_path, partition_by=[RUN])
+        return
+    new = attrs.join(read_store(spark, store_path), [RUN, "record_id", "feature_name"], "left_anti")
+    if not new.isEmpty():
+        sinks.append_table(new.select(*attr_ops.ATTR_COLUMNS), store_path, partition_by=[RUN])
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*attr_ops.ATTR_COLUMNS)
+    """The stored attributions; a partition column's type is inferred, so the run id is cast back."""
+    return spark.read.parquet(store_path).withColumn(RUN, F.col(RUN).cast("long")).select(*attr_ops.ATTR_COLUMNS)
 
 
 def backfill_feature_values(spark: SparkSession, store_path: str, card: DataFrame) -> DataFrame:

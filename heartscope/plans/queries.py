@@ -175,10 +175,15 @@ def _history_path(spark, data_dir) -> str:
 
 
 def _seed_history(spark, data_dir) -> str:
-    """The quality history starts as a copy of the stored check batches."""
-    path = _history_path(spark, data_dir)
+    """The quality history: the stored check batches, with those delivered since the last call added."""
+    path, delivered = _history_path(spark, data_dir), _tables(spark, data_dir).dq_checks
     if not sinks.table_exists(spark, path):
-        sinks.replace_table(_tables(spark, data_dir).dq_checks, path)
+        sinks.replace_table(delivered, path)
+        return path
+    new = delivered.join(spark.read.parquet(path).select("check_id", "run_timestamp"), ["check_id", "run_timestamp"],
+                         "left_anti")
+    if not new.isEmpty():
+        sinks.append_table(new.select(*delivered.columns), path)
     return path
 
 
@@ -704,7 +709,7 @@ def export_dashboard_bundle(spark, data_dir):
 
 
 def end_to_end_refresh(spark, data_dir):
-    """Run or resume today's refresh from landed lines to the reporting datasets."""
+    """Run or resume the refresh of the delivered lines from landed lines to the reporting datasets."""
     from heartscope.plans import refresh
 
     return refresh.refresh(spark, data_dir, table_path(spark, data_dir, "refresh"))

@@ -30,6 +30,12 @@ def _ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
+def input_id(lines: DataFrame) -> str:
+    """Names a refresh by what was delivered, so that new lines start a new one and a rerun resumes."""
+    newest, n = lines.agg(F.max("received_at").cast("string"), F.count(F.lit(1))).first()
+    return f"{newest or 'empty'}, {n} lines"
+
+
 def refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_id: str | None = None,
             fail_after: str | None = None) -> DataFrame:
     """Run (or resume) one refresh; returns its ledger rows in stage order.
@@ -37,7 +43,7 @@ def refresh(spark: SparkSession, data_dir: str, out_dir: str, refresh_id: str |
     ``fail_after`` stops the run with an error after the named stage, which
     lets a test exercise the resume path.
     """
-    refresh_id = refresh_id or dt.date.today().isoformat()
+    refresh_id = refresh_id or input_id(read_table(spark, data_dir, "intake_lines"))
     ledger_path = os.path.join(out_dir, "_ledger")
     done = {r["stage"] for r in _ledger(spark, ledger_path).filter(F.col("refresh_id") == refresh_id)
             .select("stage").collect()}

@@ -9,6 +9,7 @@ session names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -38,8 +39,10 @@ def build_session(master: str = "local[*]", app: str = "heartscope",
 
 
 def _slug(path: str) -> str:
-    base = os.path.basename(os.path.normpath(path)) or "data"
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", base)
+    """A folder name for an input folder: readable, and different for folders that only share their last part."""
+    whole = path.rstrip("/")
+    base = os.path.basename(whole) or "data"
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", base) + "-" + hashlib.sha256(whole.encode()).hexdigest()[:12]
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:

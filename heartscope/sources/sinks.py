@@ -1,39 +1,70 @@
 """Table sinks: full replace, append, per-partition replace and CSV exports.
 
-Writes go through Spark's output committer, so a stopped job leaves no partial
-table visible and a rerun of a replacing write gives the same files.
+A replacing write prepares the new table beside the old one and then swaps
+folders, so a stop at any moment leaves the old table or the new one whole. The
+replaced folder stays under its own name; how long to keep it is a matter for the
+storage's retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+#: Beside a table's folder: its complete successor until the swap, and tables that were replaced.
+NEXT, REPLACED = ".next", ".replaced-"
+
 
 class RowCountMismatch(RuntimeError):
     """The table read back after a write does not hold the rows written."""
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _located(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, hsource = _located(spark, source)
+    if not fs.rename(hsource, _located(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether there is a table at ``path``; finishes a swap that was stopped halfway."""
+    fs, hpath = _located(spark, path)
+    if not fs.exists(hpath) and fs.exists(_located(spark, f"{path}{NEXT}/_SUCCESS")[1]):
+        _move(spark, path + NEXT, path)
     return fs.exists(hpath)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   expected_rows: int | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` and return it read back.
+    """Replace the table at ``path`` and return it read back.
 
-    With ``expected_rows`` the read-back row count is checked.
+    With ``expected_rows``, a new table that doesn't hold as many rows is an error and replaces nothing.
     """
+    spark = df.sparkSession
+    table_exists(spark, path)  # the leftover of a stopped swap is a table, not a draft
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    writer.parquet(path + NEXT)
     if expected_rows is not None:
-        check_count(back, expected_rows, path)
-    return back
+        check_count(spark.read.parquet(path + NEXT), expected_rows, path)
+    fs, hpath = _located(spark, path)
+    if fs.exists(hpath):
+        _move(spark, path, f"{path}{REPLACED}{uuid.uuid4().hex}")
+    _move(spark, path + NEXT, path)
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

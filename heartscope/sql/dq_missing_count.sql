@@ -1,5 +1,5 @@
 SELECT column_name, 'missing_count' AS check_type, CAST(sum(m) AS DOUBLE) AS check_value,
-       CASE WHEN sum(m) = 0 THEN 'No missing' ELSE CAST(sum(m) AS BIGINT) || ' missing' END AS check_detail,
+       'Records without a value: ' || CAST(sum(m) AS BIGINT) AS check_detail,
        1 AS passed
 FROM (
     SELECT * FROM (

@@ -1,5 +1,5 @@
 SELECT column_name, 'out_of_range' AS check_type, CAST(n AS DOUBLE) AS check_value,
-       'Outside [' || lo || ', ' || hi || ']' AS check_detail, CASE WHEN n = 0 THEN 1 ELSE 0 END AS passed
+       'Plausible from ' || lo || ' to ' || hi AS check_detail, CASE WHEN n = 0 THEN 1 ELSE 0 END AS passed
 FROM (
     SELECT 'age' AS column_name, 18 AS lo, 100 AS hi, count(*) FILTER (WHERE age < 18 OR age > 100) AS n FROM num
     UNION ALL SELECT 'trestbps', 70, 220, count(*) FILTER (WHERE trestbps < 70 OR trestbps > 220) FROM num

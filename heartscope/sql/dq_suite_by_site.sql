@@ -10,8 +10,7 @@ raw AS (
 missing AS (
     SELECT site_code, column_name, 'missing_count' AS check_type,
            CAST(count(*) FILTER (WHERE v IS NULL OR trim(v) = '' OR trim(v) = '?') AS DOUBLE) AS check_value,
-           CASE WHEN count(*) FILTER (WHERE v IS NULL OR trim(v) = '' OR trim(v) = '?') = 0 THEN 'No missing'
-                ELSE count(*) FILTER (WHERE v IS NULL OR trim(v) = '' OR trim(v) = '?') || ' missing' END AS check_detail,
+           'Records without a value: ' || count(*) FILTER (WHERE v IS NULL OR trim(v) = '' OR trim(v) = '?') AS check_detail,
            1 AS passed
     FROM raw GROUP BY ALL
 ),
@@ -44,7 +43,7 @@ val AS (
     SELECT site_code, column_name, 'unexpected_value' AS check_type,
            CAST(count(*) FILTER (WHERE v IS NULL OR (column_name = 'ca' AND v NOT IN ('0.0', '1.0', '2.0', '3.0', '?'))
                                  OR (column_name = 'thal' AND v NOT IN ('3.0', '6.0', '7.0', '?'))) AS DOUBLE) AS check_value,
-           'Rows outside the allowed strings: ' || count(*) FILTER (WHERE v IS NULL OR (column_name = 'ca' AND v NOT IN ('0.0', '1.0', '2.0', '3.0', '?'))
+           'Records with any other text than the allowed: ' || count(*) FILTER (WHERE v IS NULL OR (column_name = 'ca' AND v NOT IN ('0.0', '1.0', '2.0', '3.0', '?'))
                                  OR (column_name = 'thal' AND v NOT IN ('3.0', '6.0', '7.0', '?'))) AS check_detail
     FROM raw WHERE column_name IN ('ca', 'thal') GROUP BY ALL
 ),
@@ -53,7 +52,7 @@ rng(column_name, lo, hi) AS (VALUES ('age', 18, 100), ('trestbps', 70, 220), ('c
 ranges AS (
     SELECT p.site_code, p.column_name, 'out_of_range' AS check_type,
            CAST(count(*) FILTER (WHERE p.x < r.lo OR p.x > r.hi) AS DOUBLE) AS check_value,
-           'Outside [' || r.lo || ', ' || r.hi || ']' AS check_detail
+           'Plausible from ' || r.lo || ' to ' || r.hi AS check_detail
     FROM parsed p JOIN rng r USING (column_name) GROUP BY ALL
 ),
 q AS (

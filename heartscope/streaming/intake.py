@@ -41,7 +41,7 @@ def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    if source.endswith(".parquet") and not sinks.is_folder(spark, source):
         folder, name = os.path.split(source)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
