@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
-from heartscope.operators import intake_checks, profile, quality, runs as run_ops, scores
+from heartscope.operators import intake_checks, profile, quality, runs as run_ops, scores, trends
 from heartscope.session import table_path
 from heartscope.sources import intake, sinks
 from heartscope.sources.tables import Tables, table_file
@@ -229,9 +229,10 @@ def dq_clean_run(spark, data_dir):
     """Check current records, append the batch to the quality history, rebuild the cleaned table."""
     from heartscope.plans import jobs
 
-    clean, _summary = jobs.dq_clean_run(
+    clean, summary = jobs.dq_clean_run(
         spark, _current(spark, data_dir), _expected_rows(spark, data_dir), _now(),
         _seed_history(spark, data_dir), table_path(spark, data_dir, "clean_records"))
+    sinks.replace_table(summary, table_path(spark, data_dir, "clean_summary"))
     return clean
 
 
@@ -787,3 +788,21 @@ def subgroup_calibration(spark, data_dir):
             .filter(F.col("subgroup").isNotNull()))
     return scores.subgroup_calibration(long, p, ["model_type", "subgroup_type", "subgroup"]).select(
         "model_type", "model_run_id", "subgroup_type", "subgroup", "bin", "n", "prob_pred", "prob_true")
+
+
+# ---------------------------------------------------------------- trends
+
+def fold_metric_drift(spark, data_dir):
+    """Change of each pooled metric between consecutive runs of a model type."""
+    return trends.fold_metric_drift(model_comparison_view(spark, data_dir))
+
+
+def importance_stability(spark, data_dir):
+    """Rank correlation of feature importance between consecutive explained runs of a model type."""
+    t = _tables(spark, data_dir)
+    return trends.importance_stability(global_importance(spark, data_dir), t.model_runs)
+
+
+def site_quality_trend(spark, data_dir):
+    """Failed checks per site and check type across the stored batches, with their slope."""
+    return trends.site_quality_trend(_tables(spark, data_dir).site_checks)
