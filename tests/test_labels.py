@@ -16,7 +16,7 @@ def test_display_names_and_value_labels(spark):
                                 ("age", None)], "f string, v string")
     rows = df.select(feature_label("f").alias("fl"), value_label("f", "v").alias("vl"),
                      display_name("f").alias("dn")).collect()
-    assert [r["fl"] for r in rows] == ["Serum cholesterol", "Fasting blood sugar > 120 mg/dl", "Chest pain type",
+    assert [r["fl"] for r in rows] == ["Cholesterol in the blood", "Raised sugar when fasting", "Kind of chest pain",
                                        "zz_new", "Age"]
     assert [r["vl"] for r in rows] == ["233 mg/dl", "yes", "typical angina", "", ""]
     assert rows[0]["dn"] == "Chol" and rows[3]["dn"] == "Zz New"
