@@ -73,3 +73,28 @@ def approx_distinct_records_by_site(lines: DataFrame, rsd: float = 0.01) -> Data
 
     return (lines.select(canonical_code("site_code").alias("site_code"), "record_id")
             .groupBy("site_code").agg(F.approx_count_distinct("record_id", rsd).alias("records_approx")))
+
+
+def data_dictionary(current: DataFrame) -> DataFrame:
+    """One row per clinical field: its meaning for readers beside what the current records hold."""
+    fields = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(f).alias("field_name"),
+                 F.lit(config.FEATURE_LABELS.get(f, config.TARGET_LABEL)).alias("display_name"),
+                 F.lit(config.FIELD_HELP[f]).alias("help_text"),
+                 F.lit("target" if f == config.TARGET_FIELD else
+                       "categorical" if f in config.CATEGORICAL_FEATURES else "numeric").alias("role"))
+        for i, f in enumerate(config.CLINICAL_FIELDS, 1)]))
+    values = current.select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field_name"), is_missing_text(f).alias("missing"), parse_number(f).alias("value"))
+        for f in config.CLINICAL_FIELDS])))
+    # Equal values are counted first, so that the second step sees each distinct value once.
+    distinct = values.groupBy("field_name", "missing", "value").agg(F.count(F.lit(1)).alias("n"))
+    n, missing, value = F.col("n"), F.col("missing"), F.col("value")
+    held = distinct.groupBy("field_name").agg(
+        F.sum(F.when(missing, n).otherwise(0)).alias("missing_count"),
+        F.sum(F.when(~missing & value.isNull(), n).otherwise(0)).alias("unreadable_count"),
+        F.count("value").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+              for c in ("missing_count", "unreadable_count", "distinct_values")]
+    return current.sparkSession.range(1).select(fields).join(held, "field_name", "left").select(
+        "position", "field_name", "display_name", "help_text", "role", *counts, "min_value", "max_value")

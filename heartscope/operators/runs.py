@@ -186,3 +186,24 @@ def evaluate_latest_runs(preds: DataFrame, runs: DataFrame, threshold: float = c
 
 def attach_model_type(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(broadcast_if_small(runs.select(RUN, "model_type")), RUN)
+
+
+def model_card(preds: DataFrame, runs: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Fact sheet of the latest run of each model type: lineage, cohort, headline quality and top features."""
+    from heartscope.functions.labels import display_name
+    from heartscope.operators.attributions import global_importance
+
+    latest = _latest_ids(runs).select(RUN)
+    held = scores.distinct_predictions(restrict_to_keys(preds, latest, RUN))
+    cohort = held.groupBy(RUN).agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col(scores.Y) == 1).alias("positives"))
+    metrics = evaluate_latest_runs(preds, runs)[0]
+    quality = metrics.select(RUN, *[F.round(F.round(m, 6), 3).alias(m) for m in ("roc_auc", "pr_auc", "brier_score")],
+                             "is_best")
+    leading = global_importance(restrict_to_keys(attrs, latest, RUN)).filter(F.col("rank_position") <= 3)
+    top = leading.groupBy(RUN).agg(F.array_sort(F.collect_list(F.struct("rank_position", "feature_name"))).alias("top"))
+    return (runs.join(latest, RUN, "left_semi").join(cohort, RUN, "left").join(quality, RUN, "left").join(top, RUN, "left")
+            .select("model_type", display_name("model_type").alias("model_name"), RUN, "run_timestamp", "random_seed",
+                    "cv_folds", "git_sha", "hyperparameters",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("records", "positives")],
+                    "roc_auc", "pr_auc", "brier_score", F.coalesce("is_best", F.lit(False)).alias("is_selected"),
+                    F.col("top.feature_name").alias("top_features")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
-from heartscope.operators import intake_checks, profile, quality, runs as run_ops, scores, trends
+from heartscope.operators import comparison, encodings, intake_checks, profile, quality, runs as run_ops, scores, trends
 from heartscope.session import table_path
 from heartscope.sources import intake, sinks
 from heartscope.sources.tables import Tables, table_file
@@ -806,3 +806,41 @@ def importance_stability(spark, data_dir):
 def site_quality_trend(spark, data_dir):
     """Failed checks per site and check type across the stored batches, with their slope."""
     return trends.site_quality_trend(_tables(spark, data_dir).site_checks)
+
+
+# ---------------------------------------------------------------- fact sheets and comparisons
+
+def data_dictionary(spark, data_dir):
+    """Plain name, help text and held values of each clinical field."""
+    return intake_checks.data_dictionary(
+        intake.current_records(_tables(spark, data_dir).intake_lines, ["record_id", *config.CLINICAL_FIELDS]))
+
+
+def model_card(spark, data_dir):
+    """Fact sheet of the latest run of each model type."""
+    t = _tables(spark, data_dir)
+    return run_ops.model_card(t.predictions, t.model_runs, t.attributions)
+
+
+def threshold_for_recall(spark, data_dir):
+    """Highest threshold at which each latest model still finds 85 % of the positives."""
+    t = _tables(spark, data_dir)
+    return comparison.threshold_for_recall(t.predictions, t.model_runs)
+
+
+def model_auc_comparison(spark, data_dir):
+    """AUC difference of each pair of latest models on their shared records."""
+    t = _tables(spark, data_dir)
+    return comparison.model_auc_comparison(t.predictions, t.model_runs)
+
+
+def attribution_layout_audit(spark, data_dir):
+    """Stored attributions against the encoding that their run used."""
+    t = _tables(spark, data_dir)
+    return encodings.attribution_layout_audit(t.attributions, t.model_slots)
+
+
+def score_current_records(spark, data_dir):
+    """Every current record scored by the newest linear models."""
+    t = _tables(spark, data_dir)
+    return encodings.score_records(_clean(spark, data_dir), t.model_runs, t.model_slots)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["intake_lines", "screening_sites", "model_runs", "predictions", "attributions", "dq_checks"]
+TABLES = ["intake_lines", "screening_sites", "model_runs", "predictions", "attributions", "dq_checks", "model_slots"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
