@@ -11,13 +11,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from heartscope import config
 from heartscope.functions.labels import age_band, outcome, predicted_class, target_label
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
 from heartscope.operators import quality, runs as run_ops, scores
 from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
 from heartscope.sources import sinks
+from heartscope.sources.csv_files import read_header_csv, read_raw_csv, write_csv
+from heartscope.sources.tables import ATTRIBUTIONS_SCHEMA
 
 RUN = "model_run_id"
 
@@ -71,21 +75,24 @@ def dq_report(history: DataFrame, clean: DataFrame, out_dir: str) -> DataFrame:
     """
     batch = quality.latest_batch(history)
     audit = clean_ops.imputation_audit(clean)
-    sinks.write_csv(quality.report_rows(batch, audit).orderBy("type_order", "column_name"),
+    write_csv(quality.report_rows(batch, audit).orderBy("type_order", "column_name"),
                     os.path.join(out_dir, "checks"))
-    sinks.write_csv(audit.orderBy("column_name", "record_id"), os.path.join(out_dir, "imputation_audit"))
+    write_csv(audit.orderBy("column_name", "record_id"), os.path.join(out_dir, "imputation_audit"))
     return quality.summary(batch)
 
 
+def curve_points(roc: DataFrame, pr: DataFrame) -> DataFrame:
+    """Points of both curves in one table: (fpr, tpr) for roc, (recall, precision) for pr."""
+    return (roc.select(RUN, F.lit("roc").alias("curve"), "point", F.col("fpr").alias("x_value"), F.col("tpr").alias("y_value"))
+            .unionByName(pr.select(RUN, F.lit("pr").alias("curve"), "point", F.col("recall").alias("x_value"),
+                                   F.col("precision").alias("y_value"))))
+
+
 def evaluate_latest_runs(preds: DataFrame, runs: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Pooled metrics of the latest runs; writes curve points and confusion matrices."""
     metrics, roc, pr, conf = run_ops.evaluate_latest_runs(preds, runs)
     if out_dir:
-        curves = (roc.select(RUN, F.lit("roc").alias("curve"), "point", F.col("fpr").alias("x_value"),
-                             F.col("tpr").alias("y_value"))
-                  .unionByName(pr.select(RUN, F.lit("pr").alias("curve"), "point",
-                                         F.col("recall").alias("x_value"), F.col("precision").alias("y_value"))))
-        sinks.replace_table(curves, os.path.join(out_dir, "curves"))
+        sinks.replace_table(curve_points(roc, pr), os.path.join(out_dir, "curves"))
         sinks.replace_table(conf, os.path.join(out_dir, "confusion"))
     return metrics
 
@@ -126,8 +133,29 @@ def seed_attribution_store(spark: SparkSession, attrs: DataFrame, store_path: st
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored attributions; a partition column's type is inferred, so the run id is cast back."""
-    return spark.read.parquet(store_path).withColumn(RUN, F.col(RUN).cast("long")).select(*attr_ops.ATTR_COLUMNS)
+    """The stored attributions in their declared columns; files older than a column read as null there."""
+    return spark.read.schema(ATTRIBUTIONS_SCHEMA).parquet(store_path).select(*attr_ops.ATTR_COLUMNS)
+
+
+def add_feature_values(spark: SparkSession, store_path: str, newer: DataFrame) -> DataFrame:
+    """Give a run-partitioned store without feature values that column, and add newer runs that have it.
+
+    The stored rows get a null value; their files are written once more, so that
+    every reader finds the same columns. Newer runs replace their own partitions:
+    repeating the job, also after a stop, gives the same table.
+    """
+    stored = spark.read.parquet(store_path)
+    if "feature_value" not in stored.columns:
+        added = stored.withColumn("feature_value", F.lit(None).cast("string")).select(*attr_ops.ATTR_COLUMNS)
+        sinks.replace_table(added, store_path, partition_by=[RUN])
+    sinks.replace_partitions(newer.select(*attr_ops.ATTR_COLUMNS), store_path, [RUN])
+    return read_store(spark, store_path)
+
+
+def land_csv_extracts(spark: SparkSession, delivery_path: str, table: str) -> DataFrame:
+    """Land headerless delivered extracts as the raw table, every field verbatim, numbered in delivery order."""
+    delivered = read_raw_csv(spark, delivery_path, config.CLINICAL_FIELDS)
+    return sinks.replace_table(delivered, table, expected_rows=delivered.count())
 
 
 def backfill_feature_values(spark: SparkSession, store_path: str, card: DataFrame) -> DataFrame:
@@ -190,23 +218,33 @@ def key_insights(preds: DataFrame, runs: DataFrame, attrs: DataFrame, clean: Dat
         "riskiest_band string, records_imputed long")
 
 
-EXPORT_DATASETS = ["cohort_cleaned", "model_metrics_aggregate", "model_metrics_per_fold", "predictions",
-                   "model_curves", "threshold_grid", "shap_global", "shap_patient"]
+#: The reporting datasets and their columns.
+EXPORT_DATASETS = {
+    "cohort_cleaned": "record_id bigint, age int, sex string, cp string, trestbps int, chol int, fbs int, restecg string, "
+                      "thalach int, exang int, oldpeak double, slope string, ca int, thal string, num int, "
+                      "target_binary int, ca_was_imputed int, thal_was_imputed int, target_label string, age_band string",
+    "model_metrics_aggregate": "model_run_id bigint, fold int, metric_name string, metric_value double",
+    "model_metrics_per_fold": "model_run_id bigint, fold int, metric_name string, metric_value double",
+    "predictions": "model_type string, model_run_id bigint, record_id bigint, fold int, predicted_probability double, "
+                   "predicted_class int, true_label int, true_label_text string, outcome string, age int, "
+                   "age_band string, sex string, cp string",
+    "model_curves": "model_run_id bigint, curve string, point int, x_value double, y_value double",
+    "threshold_grid": "model_run_id bigint, threshold double, tp bigint, fp bigint, tn bigint, fn bigint, "
+                      "accuracy double, precision double, recall double, f1 double, tpr double, fpr double",
+    "shap_global": "model_type string, model_run_id bigint, feature_name string, mean_abs_shap double, rank_position int",
+    "shap_patient": "model_type string, model_run_id bigint, record_id bigint, feature_name string, "
+                    "feature_value string, shap_value double, direction string, predicted_probability double, true_label int",
+}
 
 
 def export_datasets(preds: DataFrame, runs: DataFrame, attrs: DataFrame, clean: DataFrame) -> dict:
     """The eight reporting datasets for the latest runs, as lazy DataFrames."""
     latest = broadcast_if_small(run_ops.latest_run_per_model(runs).select("model_type", RUN))
     lp = scores.distinct_predictions(restrict_to_keys(preds, latest, RUN))
-    metrics = scores.cv_metrics_long(lp).join(latest, RUN)
-    roc = scores.roc_curve(lp).join(latest, RUN)
-    pr = scores.pr_curve(lp).join(latest, RUN)
-    curves = (roc.select("model_type", RUN, F.lit("roc").alias("curve"), "point",
-                         F.col("fpr").alias("x_value"), F.col("tpr").alias("y_value"))
-              .unionByName(pr.select("model_type", RUN, F.lit("pr").alias("curve"), "point",
-                                     F.col("recall").alias("x_value"), F.col("precision").alias("y_value"))))
-    best = run_ops.best_model_choice(preds, runs).filter(F.col("rule") == "pooled").select(RUN, "model_type")
-    grid = scores.threshold_sweep(restrict_to_keys(lp, best, RUN)).join(best, RUN)
+    metrics = scores.cv_metrics_long(lp)
+    curves = curve_points(scores.roc_curve(lp), scores.pr_curve(lp))
+    best = run_ops.best_model_choice(preds, runs).filter(F.col("rule") == "pooled").select(RUN)
+    grid = scores.threshold_sweep(restrict_to_keys(lp, best, RUN))
     return {
         "cohort_cleaned": clean_ops.cohort_export(clean),
         "model_metrics_aggregate": metrics.filter(F.col("fold").isNull()),
@@ -235,8 +273,8 @@ def export_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFra
     def export(item):
         name, df = item
         path = os.path.join(out_dir, name)
-        sinks.write_csv(df, path)
-        return name, spark.read.option("header", True).option("multiLine", True).csv(path).count()
+        write_csv(df.select(*T.StructType.fromDDL(EXPORT_DATASETS[name]).fieldNames()), path)
+        return name, read_header_csv(spark, path, EXPORT_DATASETS[name]).count()
 
     try:
         # The eight writes are independent Spark jobs; submitting them together keeps the cluster busy.
@@ -245,3 +283,31 @@ def export_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFra
     finally:
         clean.unpersist()
     return spark.createDataFrame(rows, "dataset string, row_count long")
+
+
+def load_dashboard_bundle(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The exported datasets as readers receive them; a missing dataset or column is an error."""
+    return {name: read_header_csv(spark, os.path.join(out_dir, name), schema) for name, schema in EXPORT_DATASETS.items()}
+
+
+def profile_columns(dataset: str, df: DataFrame) -> DataFrame:
+    """Type, rows, nulls and distinct values of each column of a dataset."""
+    def text(field):
+        # Adding 0.0 makes one value of 0.0 and -0.0.
+        c = F.col(field.name)
+        return (c + F.lit(0.0) if field.dataType == T.DoubleType() else c).cast("string")
+
+    columns = df.schema.fields
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), text(f).alias("value")) for i, f in enumerate(columns, 1)])))
+    # Equal values are counted first, so that the second step sees each distinct value once.
+    distinct = values.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    held = distinct.groupBy("position").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("distinct_count"))
+    names = df.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("data_type")) for i, f in enumerate(columns, 1)])))
+    return names.join(held, "position", "left").select(
+        F.lit(dataset).alias("dataset"), "column_name", "position", "data_type",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("row_count", "null_count", "distinct_count")])

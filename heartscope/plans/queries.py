@@ -709,6 +709,17 @@ def export_dashboard_bundle(spark, data_dir):
                                         _clean(spark, data_dir), table_path(spark, data_dir, "dashboard"))
 
 
+def load_dashboard_bundle(spark, data_dir):
+    """Write the reporting datasets, load them back from their text files and profile every column."""
+    from functools import reduce
+
+    from heartscope.plans import jobs
+
+    export_dashboard_bundle(spark, data_dir)
+    loaded = jobs.load_dashboard_bundle(spark, table_path(spark, data_dir, "dashboard"))
+    return reduce(DataFrame.unionByName, [jobs.profile_columns(name, df) for name, df in loaded.items()])
+
+
 def end_to_end_refresh(spark, data_dir):
     """Run or resume the refresh of the delivered lines from landed lines to the reporting datasets."""
     from heartscope.plans import refresh

@@ -1,11 +1,8 @@
 """Delimited-text sources and sinks.
 
-``read_raw_csv`` reads headerless extracts with supplied column names, every
-field as text (``?`` and junk kept verbatim), and numbers the lines 1..n in
-file order without gaps: each task counts its rows, the per-task counts
-become offsets on the driver (one number per input split), and every row gets
-offset + its position within the split. ``read_header_csv`` reads exports
-that carry a header row.
+Text survives a write and a read unchanged: outer spaces, quotes, commas, line
+breaks within a field and non-ASCII letters. Null and empty text are the same in
+such files, and both come back as null.
 """
 
 from __future__ import annotations
@@ -14,33 +11,48 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heartscope.operators.joins import broadcast_if_small
+
+#: Quotes within a field are doubled, and no field is trimmed.
+FORMAT = {"encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n",
+          "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def _reader(spark: SparkSession, header: bool):
+    return spark.read.options(**FORMAT, header=header, multiLine=True, mode="FAILFAST")
+
+
+def _empty_as_null(df: DataFrame) -> DataFrame:
+    return df.select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name) if f.dataType == T.StringType()
+                       else F.col(f"`{f.name}`") for f in df.schema])
+
 
 def read_raw_csv(spark: SparkSession, path: str, names: list[str], id_column: str = "record_id") -> DataFrame:
-    """Headerless CSV as text columns plus a gap-free 1-based id in file order."""
+    """Headerless extracts as text columns, with each record's 1-based position in the whole delivery.
+
+    Files count in the order of their names. A task reads a file from start to end,
+    so a record's position in its file is its distance from the file's first
+    record; only one number per file is aggregated, and no record is shuffled.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = spark.read.schema(schema).option("header", False).csv(path)
-    located = raw.select(
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"), *names)
-    counts = located.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per input split: a small table whose running sum gives each split's offset.
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_file", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_file", "_block").orderBy("_pos")
-    from heartscope.operators.joins import broadcast_if_small
-
-    # One row per input split: broadcast while that count is small, else a shuffle join.
-    return (located.join(broadcast_if_small(offsets), ["_file", "_block"])
-            .select((F.col("_offset") + F.row_number().over(within)).cast("long").alias(id_column), *names))
-
-
-def read_header_csv(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
-    """CSV export with a header row; an explicit schema is used when given, else types are inferred."""
-    reader = spark.read.option("header", True).option("multiLine", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def with_missing_columns(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows written before a column existed read as null in that column."""
-    return new.unionByName(old, allowMissingColumns=True)
+    located = _reader(spark, header=False).schema(schema).csv(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos"), *names)
+    files = located.groupBy("_file").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = located.join(broadcast_if_small(offsets), "_file")
+    return _empty_as_null(numbered.select((F.col("_pos") + F.col("_shift")).alias(id_column), *names))
+
+
+def read_header_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A text export with a header row, read with its declared columns; other columns are an error."""
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    found = _reader(spark, header=True).csv(path).columns
+    if found != declared.fieldNames():
+        raise ValueError(f"{path} has the columns {found}, not {declared.fieldNames()}")
+    return _empty_as_null(_reader(spark, header=True).schema(declared).csv(path))
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """UTF-8 text files, replacing an earlier export."""
+    df.write.mode("overwrite").options(**FORMAT, header=header, nullValue="", emptyValue="").csv(path)

@@ -1,4 +1,4 @@
-"""Table sinks: full replace, append, per-partition replace and CSV exports.
+"""Table sinks: full replace, append and per-partition replace.
 
 A replacing write prepares the new table beside the old one and then swaps
 folders, so a stop at any moment leaves the old table or the new one whole. The
@@ -45,6 +45,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _writer(df: DataFrame, mode: str, partition_by: list[str] | None):
+    """A writer whose tasks hold few partitions each; large partitions are dealt to several tasks."""
+    if not partition_by:
+        return df.write.mode(mode)
+    return df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   expected_rows: int | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it read back.
@@ -53,10 +60,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """
     spark = df.sparkSession
     table_exists(spark, path)  # the leftover of a stopped swap is a table, not a draft
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path + NEXT)
+    _writer(df, "overwrite", partition_by).parquet(path + NEXT)
     if expected_rows is not None:
         check_count(spark.read.parquet(path + NEXT), expected_rows, path)
     fs, hpath = _located(spark, path)
@@ -69,17 +73,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Append rows to the table at ``path``, keeping earlier rows."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _writer(df, "append", partition_by).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Overwrite only the partitions present in ``df``; other partitions stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    _writer(df, "overwrite", partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -88,9 +88,3 @@ def check_count(df: DataFrame, expected: int, what: str = "table") -> int:
     if n != expected:
         raise RowCountMismatch(f"{what}: read back {n} rows, expected {expected}")
     return n
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 text with a header row, replacing an earlier export."""
-    (df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("nullValue", "").csv(path))

@@ -22,3 +22,13 @@ def test_bundle_counts_equal_the_exported_queries(spark, sf_small):
     again = {r["dataset"]: r["row_count"] for r in queries.export_dashboard_bundle(spark, sf_small).collect()}
     assert again == counts
     assert len(sorted(os.listdir(os.path.join(out, "cohort_cleaned")))) == len(before)
+
+
+def test_loaded_bundle_holds_what_was_written(spark, odd_dir):
+    loaded = {(r.dataset, r.column_name): r for r in queries.load_dashboard_bundle(spark, odd_dir).collect()}
+    t = queries._tables(spark, odd_dir)
+    datasets = jobs.export_datasets(t.predictions, t.model_runs, t.attributions, queries._clean(spark, odd_dir))
+    expected = [r for name, df in datasets.items() for r in jobs.profile_columns(name, df).collect()]
+    assert len(loaded) == len(expected)
+    for r in expected:
+        assert loaded[r.dataset, r.column_name] == r

@@ -10,6 +10,7 @@ from heartscope.operators import profile, quality
 from heartscope.plans import jobs
 from heartscope.session import output_root
 from heartscope.sources import sinks
+from tests import builders
 
 
 def test_stopped_replacement_keeps_the_table(spark, tmp_path):
@@ -71,3 +72,16 @@ def test_report_lines(spark):
     got = {r.column_name: r for r in quality.report_rows(batch, audit).collect()}
     assert {k: r.status for k, r in got.items()} == {"ca": "note", "cp": "open", "age": "ok"}
     assert got["ca"].n_filled == 30 and got["age"].action is None and got["cp"].action
+
+
+def test_added_column_reads_null_in_old_rows(spark, tmp_path):
+    path = str(tmp_path / "store")
+    old = spark.createDataFrame([(1, 7, "age", 0.1), (1, 7, "age", 0.1)],
+                                "model_run_id long, record_id long, feature_name string, shap_value double")
+    sinks.replace_table(old, path, ["model_run_id"])
+    newer = builders.attributions(spark, [(2, 7, "age", "63", 0.2)])
+    for _ in range(2):
+        rows = sorted(map(tuple, jobs.add_feature_values(spark, path, newer).collect()))
+        assert rows == [(1, 7, "age", None, 0.1), (1, 7, "age", None, 0.1), (2, 7, "age", "63", 0.2)]
+    assert sorted(map(tuple, spark.read.parquet(path).select(*old.columns).filter("model_run_id = 1").collect())) == [
+        (1, 7, "age", 0.1), (1, 7, "age", 0.1)]
