@@ -37,29 +37,41 @@ def fill_values(current: DataFrame) -> dict:
     return {"ca": row["ca_fill"], "thal": row["thal_fill"]}
 
 
+#: Cleaned columns that depend on the fill values, and columns made from a delivered field of another name.
+FILLED = {"ca", "thal", "ca_was_imputed", "thal_was_imputed"}
+_SOURCES = {"target_binary": "num", "ca_was_imputed": "ca", "thal_was_imputed": "thal"}
+
+
+def source_fields(columns: list[str]) -> list[str]:
+    """The columns of a current record that the given cleaned columns are made from."""
+    return sorted({"record_id", *[_SOURCES.get(c, c) for c in columns]})
+
+
 def clean_records(current: DataFrame, fills: dict | None = None, impute: bool = True,
-                  keep: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None) -> DataFrame:
     """Typed cohort rows with label and imputation flags, one per current record.
 
-    ``keep`` names extra columns of ``current`` to carry along (e.g. the site).
+    ``columns`` limits the result to some of them, beside the record id; it may
+    name other columns of ``current`` to carry along (e.g. the site). ``current``
+    then needs only their ``source_fields``, and fill values are found only for
+    columns that use them.
     """
+    columns = CLEAN_COLUMNS[1:] if columns is None else columns
+    impute = impute and bool(FILLED.intersection(columns))
     fills = fill_values(current) if (impute and fills is None) else (fills or {"ca": None, "thal": None})
-    ca_raw = parse_number("ca")
-    thal_raw = parse_int("thal")
-    ca_fill = F.lit(fills["ca"]).cast("double")
-    thal_fill = F.lit(fills["thal"]).cast("int")
+    ca_raw, thal_raw = parse_number("ca"), parse_int("thal")
+    ca_fill, thal_fill = F.lit(fills["ca"]).cast("double"), F.lit(fills["thal"]).cast("int")
     cols = {f: parse_int(f) for f in _INT_FIELDS}
-    cols["oldpeak"] = parse_rounded("oldpeak", 1)
-    for f in ["sex", "cp", "restecg", "slope"]:
-        cols[f] = decode(parse_int(f), config.DECODE_MAPS[f])
-    cols["ca"] = F.coalesce(ca_raw, ca_fill).try_cast("int")
-    cols["thal"] = decode(F.coalesce(thal_raw, thal_fill), config.THAL_LABELS)
-    num = parse_int("num")
-    cols["target_binary"] = (num >= 1).cast("int")
-    cols["ca_was_imputed"] = (ca_raw.isNull() & ca_fill.isNotNull()).cast("int")
-    cols["thal_was_imputed"] = (thal_raw.isNull() & thal_fill.isNotNull()).cast("int")
-    return current.select(F.col("record_id"), *[cols[c].alias(c) for c in CLEAN_COLUMNS[1:]],
-                          *[F.col(k) for k in (keep or [])])
+    cols |= {f: decode(parse_int(f), config.DECODE_MAPS[f]) for f in ["sex", "cp", "restecg", "slope"]}
+    cols |= {
+        "oldpeak": parse_rounded("oldpeak", 1),
+        "ca": F.coalesce(ca_raw, ca_fill).try_cast("int"),
+        "thal": decode(F.coalesce(thal_raw, thal_fill), config.THAL_LABELS),
+        "target_binary": (parse_int("num") >= 1).cast("int"),
+        "ca_was_imputed": (ca_raw.isNull() & ca_fill.isNotNull()).cast("int"),
+        "thal_was_imputed": (thal_raw.isNull() & thal_fill.isNotNull()).cast("int"),
+    }
+    return current.select("record_id", *[cols.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def band_age(clean: DataFrame) -> DataFrame:

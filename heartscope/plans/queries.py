@@ -32,8 +32,19 @@ def _current(spark, data_dir) -> DataFrame:
     return intake.current_records(_tables(spark, data_dir).intake_lines)
 
 
-def _clean(spark, data_dir, keep: list[str] | None = None) -> DataFrame:
-    return clean_ops.clean_records(_current(spark, data_dir), keep=keep)
+def _clean(spark, data_dir, *columns: str) -> DataFrame:
+    """The cleaned cohort: all its columns, or the record id and the named ones.
+
+    Current records are the latest versions of delivered lines, so every column
+    carried here is shuffled once; queries name what they need.
+    """
+    lines = _tables(spark, data_dir).intake_lines
+    wanted = list(columns) or clean_ops.CLEAN_COLUMNS[1:]
+    fills = None
+    if clean_ops.FILLED.intersection(wanted):
+        fills = clean_ops.fill_values(intake.current_records(lines, ["record_id", "ca", "thal"]))
+    current = intake.current_records(lines, clean_ops.source_fields(wanted))
+    return clean_ops.clean_records(current, fills, columns=wanted)
 
 
 def _now() -> dt.datetime:
@@ -87,7 +98,7 @@ def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_age(spark, data_dir):
     """Right-closed age band of every cleaned record."""
-    return clean_ops.band_age(_clean(spark, data_dir))
+    return clean_ops.band_age(_clean(spark, data_dir, "age"))
 
 
 def cohort_export(spark, data_dir):
@@ -97,30 +108,29 @@ def cohort_export(spark, data_dir):
 
 def imputation_audit(spark, data_dir):
     """Every cleaned record whose vessel count or thal value was filled, one row per filled column."""
-    return clean_ops.imputation_audit(_clean(spark, data_dir))
+    return clean_ops.imputation_audit(_clean(spark, data_dir, "ca_was_imputed", "thal_was_imputed"))
 
 
 def record_card(spark, data_dir):
     """Each cleaned record as (feature, display text) rows for a record card."""
-    return clean_ops.record_card(_clean(spark, data_dir))
+    return clean_ops.record_card(_clean(spark, data_dir, *config.FEATURES))
 
 
-def _cohort_defaults(clean: DataFrame):
-    row = clean.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
+def _cohort_defaults(spark, data_dir):
+    row = _clean(spark, data_dir, "age").agg(F.min("age").alias("lo"), F.max("age").alias("hi")).first()
     return (list(config.SEX_LABELS.values()), list(config.CP_LABELS.values()),
             row["lo"] if row["lo"] is not None else 0, row["hi"] if row["hi"] is not None else 0)
 
 
 def cohort_filter(spark, data_dir):
     """Default cohort: both sexes, every chest-pain type and the full age span."""
-    c = _clean(spark, data_dir)
-    return profile.cohort_filter(c, *_cohort_defaults(c)).select(*clean_ops.CLEAN_COLUMNS)
+    return profile.cohort_filter(_clean(spark, data_dir), *_cohort_defaults(spark, data_dir)).select(*clean_ops.CLEAN_COLUMNS)
 
 
 def cohort_kpis(spark, data_dir):
     """Headline figures of the default cohort: size, positives, prevalence and median measurements."""
-    c = _clean(spark, data_dir)
-    return profile.cohort_kpis(c, *_cohort_defaults(c))
+    c = _clean(spark, data_dir, "age", "sex", "cp", "chol", "thalach", "target_binary")
+    return profile.cohort_kpis(c, *_cohort_defaults(spark, data_dir))
 
 
 # ---------------------------------------------------------------- quality
@@ -214,14 +224,14 @@ def dq_summary(spark, data_dir):
 def dq_report_rows(spark, data_dir):
     """Report line per check of the newest batch: heading, result text, status and action."""
     batch = quality.latest_batch(_tables(spark, data_dir).dq_checks)
-    return quality.report_rows(batch, clean_ops.imputation_audit(_clean(spark, data_dir)))
+    return quality.report_rows(batch, clean_ops.imputation_audit(_clean(spark, data_dir, "ca_was_imputed", "thal_was_imputed")))
 
 
 def dq_report(spark, data_dir):
     """Summary of the newest batch; writes its report lines and the imputation audit."""
     from heartscope.plans import jobs
 
-    return jobs.dq_report(_tables(spark, data_dir).dq_checks, _clean(spark, data_dir),
+    return jobs.dq_report(_tables(spark, data_dir).dq_checks, _clean(spark, data_dir, "ca_was_imputed", "thal_was_imputed"),
                           table_path(spark, data_dir, "dq_report"))
 
 
@@ -240,7 +250,8 @@ def clean_summary(spark, data_dir):
     """One-row summary of a cleaning run: checks written and failed, cohort rows, positives, imputed counts."""
     from heartscope.plans import jobs
 
-    return jobs.clean_summary(spark, _checks(spark, data_dir), _clean(spark, data_dir))
+    return jobs.clean_summary(spark, _checks(spark, data_dir), _clean(
+        spark, data_dir, "target_binary", "ca_was_imputed", "thal_was_imputed"))
 
 
 # ---------------------------------------------------------------- evaluation
@@ -357,7 +368,7 @@ def subgroup_metrics(spark, data_dir):
 
     t = _tables(spark, data_dir)
     p = run_ops.latest_predictions(t.predictions, t.model_runs)
-    c = _clean(spark, data_dir).select("record_id", "sex", "cp", age_band("age").alias("age_band"))
+    c = _clean(spark, data_dir, "sex", "cp", "age").select("record_id", "sex", "cp", age_band("age").alias("age_band"))
     j = p.join(c, "record_id", "left")
     dims = F.array(*[F.struct(F.lit(d).alias("subgroup_type"), F.col(d).alias("subgroup"))
                      for d in ["sex", "age_band", "cp"]])
@@ -416,7 +427,7 @@ def model_comparison_view(spark, data_dir):
 def record_summary_view(spark, data_dir):
     """Every cleaned record with the newest run's prediction, if any."""
     t = _tables(spark, data_dir)
-    return run_ops.record_summary_view(_clean(spark, data_dir), t.predictions, t.model_runs)
+    return run_ops.record_summary_view(_clean(spark, data_dir, "age", "sex", "cp", "target_binary"), t.predictions, t.model_runs)
 
 
 def predictions_enriched(spark, data_dir):
@@ -424,7 +435,7 @@ def predictions_enriched(spark, data_dir):
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
-    return jobs.predictions_enriched(t.predictions, t.model_runs, _clean(spark, data_dir))
+    return jobs.predictions_enriched(t.predictions, t.model_runs, _clean(spark, data_dir, "age", "sex", "cp"))
 
 
 def cascade_prune(spark, data_dir):
@@ -526,64 +537,64 @@ def backfill_feature_values(spark, data_dir):
     t = _tables(spark, data_dir)
     store = table_path(spark, data_dir, "attributions_store")
     jobs.seed_attribution_store(spark, t.attributions, store)
-    return jobs.backfill_feature_values(spark, store, clean_ops.record_card(_clean(spark, data_dir)))
+    return jobs.backfill_feature_values(spark, store, clean_ops.record_card(_clean(spark, data_dir, *config.FEATURES)))
 
 
 # ---------------------------------------------------------------- profiling
 
 def class_distribution(spark, data_dir):
     """Records and share per label class."""
-    return profile.class_distribution(_clean(spark, data_dir))
+    return profile.class_distribution(_clean(spark, data_dir, "target_binary"))
 
 
 def category_crosstab(spark, data_dir):
     """Records per categorical level and label class, zeros included."""
-    return profile.category_crosstab(_clean(spark, data_dir))
+    return profile.category_crosstab(_clean(spark, data_dir, *profile.CROSSTAB_FEATURES, "target_binary"))
 
 
 def prevalence_by_age_band(spark, data_dir):
     """Prevalence per age band and the riskiest band."""
-    return profile.prevalence_by_age_band(_clean(spark, data_dir))
+    return profile.prevalence_by_age_band(_clean(spark, data_dir, "age", "target_binary"))
 
 
 def prevalence_by_site_rollup(spark, data_dir):
     """Records, positives and prevalence by site and age band with subtotals."""
-    return profile.prevalence_by_site_rollup(_clean(spark, data_dir, keep=["site_code"]))
+    return profile.prevalence_by_site_rollup(_clean(spark, data_dir, "site_code", "age", "target_binary"))
 
 
 def correlation_matrix(spark, data_dir):
     """Pearson correlations of numeric features and the label, every ordered pair."""
-    return profile.correlation_matrix(_clean(spark, data_dir))
+    return profile.correlation_matrix(_clean(spark, data_dir, *profile.CORRELATION_VARIABLES))
 
 
 def box_stats(spark, data_dir):
     """Box statistics of each continuous feature per label class."""
-    return profile.box_stats(_clean(spark, data_dir))
+    return profile.box_stats(_clean(spark, data_dir, *config.CONTINUOUS, "target_binary"))
 
 
 def histogram_by_class(spark, data_dir):
     """Thirty-bin histograms of each continuous feature per class."""
-    return profile.histogram_by_class(_clean(spark, data_dir))
+    return profile.histogram_by_class(_clean(spark, data_dir, *config.CONTINUOUS, "target_binary"))
 
 
 def kde_by_class(spark, data_dir):
     """Gaussian density curves of each continuous feature per class."""
-    return profile.kde_by_class(_clean(spark, data_dir))
+    return profile.kde_by_class(_clean(spark, data_dir, *config.CONTINUOUS, "target_binary"))
 
 
 def kde_by_age_sex(spark, data_dir):
     """Age density curves per sex and class, with group sizes."""
-    return profile.kde_by_age_sex(_clean(spark, data_dir))
+    return profile.kde_by_age_sex(_clean(spark, data_dir, "age", "sex", "target_binary"))
 
 
 def filter_domains(spark, data_dir):
     """Value domains of the cohort and model filters."""
-    return profile.filter_domains(_clean(spark, data_dir), _tables(spark, data_dir).model_runs)
+    return profile.filter_domains(_clean(spark, data_dir, "age", "sex", "cp"), _tables(spark, data_dir).model_runs)
 
 
 def approx_feature_quantiles(spark, data_dir):
     """Approximate quartiles of each continuous feature per site."""
-    return profile.approx_feature_quantiles(_clean(spark, data_dir, keep=["site_code"]))
+    return profile.approx_feature_quantiles(_clean(spark, data_dir, "site_code", *config.CONTINUOUS))
 
 
 def key_insights(spark, data_dir):
@@ -591,7 +602,8 @@ def key_insights(spark, data_dir):
     from heartscope.plans import jobs
 
     t = _tables(spark, data_dir)
-    return jobs.key_insights(t.predictions, t.model_runs, t.attributions, _clean(spark, data_dir))
+    return jobs.key_insights(t.predictions, t.model_runs, t.attributions, _clean(
+        spark, data_dir, "sex", "age", "target_binary", "ca_was_imputed", "thal_was_imputed"))
 
 
 # ---------------------------------------------------------------- models
@@ -599,14 +611,14 @@ def key_insights(spark, data_dir):
 def _folded(spark, data_dir, k=config.DEFAULT_FOLDS, seed=config.DEFAULT_SEED):
     from heartscope.operators import models
 
-    return models.labelled_with_folds(_clean(spark, data_dir), k, seed)
+    return models.labelled_with_folds(_clean(spark, data_dir, *config.FEATURES, "target_binary"), k, seed)
 
 
 def stratified_folds(spark, data_dir):
     """Reproducible class-balanced fold of every labelled record."""
     from heartscope.operators import folds
 
-    return folds.stratified_folds(_clean(spark, data_dir), config.DEFAULT_FOLDS, config.DEFAULT_SEED)
+    return folds.stratified_folds(_clean(spark, data_dir, "target_binary"), config.DEFAULT_FOLDS, config.DEFAULT_SEED)
 
 
 def fold_features(spark, data_dir):
@@ -658,14 +670,14 @@ def logistic_fit_full(spark, data_dir):
     """L2 logistic coefficients fitted on the whole labelled cohort."""
     from heartscope.operators import models
 
-    return models.fit_full_logistic(_clean(spark, data_dir))
+    return models.fit_full_logistic(_clean(spark, data_dir, *config.FEATURES, "target_binary"))
 
 
 def shap_linear(spark, data_dir):
     """Exact linear attributions of held-out records, with the coefficients of the full-cohort fit."""
     from heartscope.operators import explain, models
 
-    coefs = {r["slot"]: r["coefficient"] for r in models.fit_full_logistic(_clean(spark, data_dir)).collect()}
+    coefs = {r["slot"]: r["coefficient"] for r in models.fit_full_logistic(_clean(spark, data_dir, *config.FEATURES, "target_binary")).collect()}
     return explain.shap_linear(_folded(spark, data_dir), config.DEFAULT_FOLDS, coefs)
 
 
@@ -782,7 +794,7 @@ def record_card_labels(spark, data_dir):
     """Record cards with feature display names and plain-language values."""
     from heartscope.functions.labels import feature_label, value_label
 
-    card = clean_ops.record_card(_clean(spark, data_dir))
+    card = clean_ops.record_card(_clean(spark, data_dir, *config.FEATURES))
     return card.select("record_id", "feature_name", feature_label("feature_name").alias("feature_label"),
                        "value_text", value_label("feature_name", "value_text").alias("value_label"))
 
@@ -793,7 +805,7 @@ def subgroup_calibration(spark, data_dir):
 
     t = _tables(spark, data_dir)
     p = run_ops.latest_predictions(t.predictions, t.model_runs).filter(F.col("model_type") != config.BASELINE_MODEL)
-    c = _clean(spark, data_dir).select("record_id", "sex", age_band("age").alias("age_band"))
+    c = _clean(spark, data_dir, "sex", "age").select("record_id", "sex", age_band("age").alias("age_band"))
     dims = F.array(*[F.struct(F.lit(d).alias("subgroup_type"), F.col(d).alias("subgroup")) for d in ["sex", "age_band"]])
     long = (p.join(c, "record_id", "left").select("model_type", "model_run_id", scores.P, scores.Y, F.inline(dims))
             .filter(F.col("subgroup").isNotNull()))
@@ -854,4 +866,4 @@ def attribution_layout_audit(spark, data_dir):
 def score_current_records(spark, data_dir):
     """Every current record scored by the newest linear models."""
     t = _tables(spark, data_dir)
-    return encodings.score_records(_clean(spark, data_dir), t.model_runs, t.model_slots)
+    return encodings.score_records(_clean(spark, data_dir, *config.FEATURES), t.model_runs, t.model_slots)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.operators import folds, models
+from heartscope.operators.clean import CLEAN_COLUMNS
 from heartscope.plans import queries
 
 
@@ -86,7 +87,7 @@ def test_approximate_distinct_records_within_five_percent(spark, sf_small):
 
 def test_approximate_quantiles_are_values_near_the_rank(spark, sf_small):
     q = queries.approx_feature_quantiles(spark, sf_small).toPandas()
-    clean = queries._clean(spark, sf_small, keep=["site_code"]).toPandas()
+    clean = queries._clean(spark, sf_small, "site_code", *CLEAN_COLUMNS[1:]).toPandas()
     for _, r in q.sample(n=min(40, len(q)), random_state=1).iterrows():
         v = np.sort(clean.loc[clean["site_code"] == r["site_code"], r["feature"]].dropna().astype(float).to_numpy())
         assert len(v) == r["n"]

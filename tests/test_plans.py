@@ -40,3 +40,9 @@ def test_run_filters_reach_the_scan(spark, sf_small):
     assert "EqualTo(model_run_id," in summary
     export = _plan(queries.attribution_export(spark, sf_small))
     assert "In(model_run_id," in export
+
+
+def test_cohort_queries_read_only_their_fields(spark, sf_small):
+    plan = _plan(queries.class_distribution(spark, sf_small))
+    read = {c.split(":")[0] for c in plan.split("ReadSchema: struct<")[1].split(">")[0].split(",")}
+    assert read == {"record_id", "source_file", "line_no", "received_at", "num"}
