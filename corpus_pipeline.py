@@ -31,8 +31,7 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    stays = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stays, "doc_id", "left_semi")
+    return simhash.without_near_duplicates(docs)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

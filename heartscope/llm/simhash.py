@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heartscope.llm.common import pinned
+from heartscope.llm.common import pinned, whole_row
 
 BITS = 64
 #: The lowest bit of each byte of a 64-bit value.
@@ -170,6 +170,28 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def fingerprint_groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int,
+                       tree_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows (doc_id, name, fp), and for each fingerprint (fp) the first row of its component (first).
+
+    ``name`` is a hash that tells texts of one id apart. Rows are ordered by id, null last, then by name.
+    """
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
+        return pd.Series(found.view(np.int64))
+
+    rows = pinned(docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("name"),
+                              prints(F.col(text_col)).alias("fp")))
+    distinct = rows.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "name"))
+                                      .alias("first"))
+    joined = components(shard_links(distinct.select("fp"), max_bits, tree_rows))
+    groups = distinct.join(joined, distinct.fp == joined.node, "left").select(
+        "fp", "first", F.coalesce("label", "fp").alias("label"))
+    firsts = groups.groupBy("label").agg(F.min("first").alias("first"))
+    return rows, groups.drop("first").join(firsts, "label").select("fp", "first")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                     max_bits: int = 2, tree_rows: int = 1024) -> DataFrame:
     """One row per document: doc_id, fp (the fingerprint as a signed long), component_id.
@@ -180,16 +202,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     any other. Null ids are kept and are smaller than no other id. Repeated rows
     share a component; other columns are ignored; an empty table gives an empty result.
     """
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
-        return pd.Series(found.view(np.int64))
+    rows, groups = fingerprint_groups(docs, id_col, text_col, shingle_words, max_bits, tree_rows)
+    return rows.join(groups, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
-    marked = pinned(docs.select(F.col(id_col).alias("doc_id"), prints(F.col(text_col)).alias("fp")))
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    joined = components(shard_links(distinct.select("fp"), max_bits, tree_rows))
-    groups = distinct.join(joined, distinct.fp == joined.node, "left").select(
-        "fp", "first", F.coalesce("label", "fp").alias("label"))
-    smallest = groups.groupBy("label").agg(F.min("first").alias("component_id"))
-    return marked.join(groups.join(smallest, "label").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id")
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
+                            max_bits: int = 2, tree_rows: int = 1024) -> DataFrame:
+    """``docs`` with one row of each component of near duplicates, all columns as they were.
+
+    The row with the smallest id stays. A row without an id stays only if its
+    whole component has none. Where an id has several texts, each row is judged by
+    its own text; of rows equal in id and text, any one stays.
+    """
+    rows, groups = fingerprint_groups(docs, id_col, text_col, shingle_words, max_bits, tree_rows)
+    copies = rows.groupBy("doc_id", "name").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    firsts = groups.select("first.doc_id", "first.name").distinct()
+    same = firsts.doc_id.eqNullSafe(copies.doc_id) & (firsts.name == copies.name)
+    stays = pinned(firsts.join(copies, same, "left").select(
+        firsts.doc_id.alias("stays_id"), firsts.name.alias("stays_name"), F.col("copies").isNotNull().alias("repeated")))
+    named = docs.select(whole_row(docs).alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("name"))
+    here = F.col("id").eqNullSafe(F.col("stays_id")) & (F.col("name") == F.col("stays_name"))
+    kept = named.join(stays.filter("not repeated"), here, "left_semi")
+    repeated = stays.filter("repeated")
+    if not repeated.isEmpty():  # only these rows are gathered by id and text
+        kept = kept.unionByName(named.join(repeated, here, "left_semi").dropDuplicates(["id", "name"]))
+    return kept.select("row.*")

@@ -70,6 +70,18 @@ def test_fingerprint_and_components(spark):
         assert {r.doc_id: r.component_id for r in got} == component
 
 
+def test_one_row_of_each_near_duplicate_component_stays(spark):
+    base, other = words(2, 400), words(3, 400)
+    # Id 30 has two texts: one is a copy of a smaller id's, the other is its own. Two texts have no id at all.
+    rows = ODD + [(20, base, "a"), (30, base, "b"), (30, other, "b"), (31, other, "c"), (None, other, "c"),
+                  (None, words(4, 50), "d"), (None, words(4, 50), "d")]
+    out = simhash.without_near_duplicates(docs(spark, rows))
+    assert out.columns == docs(spark, rows).columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in out.collect()) == sorted(
+        [(1, ""), (4, "x"), (0, "y z"), (5, "É ñ ß"), (6, ODD[-1][1]), (20, base), (30, other), (0, words(4, 50))])
+    assert simhash.without_near_duplicates(docs(spark, [])).count() == 0
+
+
 def test_bk_tree_finds_all_within_radius():
     random = np.random.default_rng(1)
     values = np.unique(random.integers(0, 2**12, 500, dtype=np.uint64) << np.uint64(40))
