@@ -3,12 +3,13 @@ delivery lag per site, and cheap distinct-record estimates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.functions.parse import is_missing_text, parse_number
 
+HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 LATE_DAYS = 30
 
@@ -56,15 +57,32 @@ def lag_seconds() -> F.Column:
 def late_arrival_report(landed: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Lines, late lines, maximum and median lag per site.
 
-    Lags are whole seconds within a bounded delivery window, so the exact
-    median keeps a bounded set of distinct values per site.
+    Counts per hour of lag tell in which hours a site's middle lines lie; only
+    those hours are then looked at by the second. No task holds a site's lags.
     """
-    d = landed.filter(F.col("exam_time").isNotNull()).select("site_code", lag_seconds().alias("lag"))
-    return d.groupBy("site_code").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("lag") > late_days * DAY_SECONDS).alias("late_lines"),
-        F.max("lag").alias("max_lag_seconds"),
-        F.median("lag").alias("median_lag_seconds"))
+    lag, n = F.col("lag"), F.col("n")
+    lags = (landed.filter(F.col("exam_time").isNotNull()).groupBy("site_code", lag_seconds().alias("lag"))
+            .agg(F.count(F.lit(1)).alias("n")).withColumn("hour", F.floor(lag / HOUR_SECONDS)))
+    hours = lags.groupBy("site_code", "hour").agg(
+        F.sum("n").alias("n"), F.sum(F.when(lag > late_days * DAY_SECONDS, n).otherwise(0)).alias("late"),
+        F.max("lag").alias("longest"))
+    site = Window.partitionBy("site_code")
+    ranked = hours.withColumns({
+        "before": F.sum("n").over(site.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)) - n,
+        "total": F.sum("n").over(site)})
+    # Ranks count from 0; an odd number of lines has one middle line, which counts as both.
+    lower, upper = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
+    middle = ranked.filter((F.col("before") <= upper) & (F.col("before") + n > lower)).select(
+        F.col("site_code").alias("of"), F.col("hour").alias("at"), "before", lower.alias("lower"), upper.alias("upper"))
+    by_lag = Window.partitionBy("site_code", "hour").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    upto = lags.join(middle, lags.site_code.eqNullSafe(middle.of) & (lags.hour == middle.at)).withColumn(
+        "upto", F.col("before") + F.sum("n").over(by_lag))
+    medians = upto.groupBy(F.col("site_code").alias("of")).agg(
+        ((F.min(F.when(F.col("upto") > F.col("lower"), lag)) + F.min(F.when(F.col("upto") > F.col("upper"), lag))) / 2)
+        .alias("median_lag_seconds"))
+    totals = hours.groupBy("site_code").agg(F.sum("n").alias("lines"), F.sum("late").alias("late_lines"),
+                                            F.max("longest").alias("max_lag_seconds"))
+    return totals.join(medians, totals.site_code.eqNullSafe(medians.of)).drop("of")
 
 
 def approx_distinct_records_by_site(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -3,7 +3,7 @@ box statistics, histograms and kernel densities.
 
 Group statistics are map-side-combined aggregates. Where a second pass needs
 a group's statistics (whiskers, bins, density grids), the statistics table
-has one row per (feature, class) and is broadcast behind a size check.
+has one row per (feature, class) and is broadcast.
 Densities are computed from value counts, so the work grows with the number
 of distinct values, not with the number of records.
 """
@@ -104,26 +104,27 @@ CORRELATION_VARIABLES = ["age", "trestbps", "chol", "thalach", "oldpeak", "ca",
 def correlation_matrix(clean: DataFrame, variables: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are non-null.
 
-    Each record is expanded to its (a, b) pairs with a <= b; one grouped,
-    map-side-combined aggregate computes all pairs, then they are mirrored.
+    One pass over the records sums up all pairs side by side; a pair without spread in either variable has no value.
     """
     v = variables or CORRELATION_VARIABLES
-    pairs = [(a, b) for i, a in enumerate(v) for b in v[i:]]
-    expanded = clean.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = expanded.groupBy("feature_a", "feature_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    value = F.when(ok, F.when(F.col("feature_a") == F.col("feature_b"), F.lit(1.0)).otherwise(F.col("r")))
-    upper = g.select("feature_a", "feature_b", value.alias("corr"))
-    skeleton = clean.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string")
-    full = skeleton.join(F.broadcast(upper), ["feature_a", "feature_b"], "left")
-    mirrored = full.filter(F.col("feature_a") != F.col("feature_b")).select(
-        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "corr")
-    return full.unionByName(mirrored)
+    numbers = clean.select(*[F.col(c).cast("double").alias(c) for c in v])
+    sums = []
+    for i, a in enumerate(v):
+        sums.append(F.var_pop(a).alias(f"{a}/{a}"))
+        for b in v[i + 1:]:
+            # The three sums skip records where either value is null.
+            sums.append(F.struct(F.regr_sxy(b, a).alias("xy"), F.regr_sxx(b, a).alias("xx"),
+                                 F.regr_syy(b, a).alias("yy")).alias(f"{a}/{b}"))
+
+    def value(i: int, j: int) -> F.Column:
+        pair = F.col(f"`{v[min(i, j)]}/{v[max(i, j)]}`")
+        if i == j:
+            return F.when(pair > 0, F.lit(1.0))
+        return F.when((pair["xx"] > 0) & (pair["yy"] > 0), pair["xy"] / F.sqrt(pair["xx"] * pair["yy"]))
+
+    return numbers.agg(*sums).select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value(i, j).alias("corr"))
+        for i, a in enumerate(v) for j, b in enumerate(v)])))
 
 
 def _long_values(df: DataFrame, features: list[str], group: list[str]) -> DataFrame:
@@ -132,8 +133,11 @@ def _long_values(df: DataFrame, features: list[str], group: list[str]) -> DataFr
     return df.select(*group, F.inline(pairs)).filter(F.col("value").isNotNull())
 
 
-def box_summary(long: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """n, quartiles (linear interpolation), Tukey whiskers and outlier count per group."""
+def box_summary(long: DataFrame, keys: list[str], value: str = "value", few_groups: bool = False) -> DataFrame:
+    """n, quartiles (linear interpolation), Tukey whiskers and outlier count per group.
+
+    ``few_groups`` promises that the keys take few values, which saves counting the groups before a broadcast.
+    """
     q = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
@@ -142,7 +146,7 @@ def box_summary(long: DataFrame, keys: list[str], value: str = "value") -> DataF
          .withColumn("hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     v = F.col(value)
     # A value is outside the whiskers exactly when it is outside the fences.
-    w = long.join(broadcast_if_small(q), keys).groupBy(*keys).agg(
+    w = long.join(F.broadcast(q) if few_groups else broadcast_if_small(q), keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("hi"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("lo")) | (v > F.col("hi"))).alias("outliers"))
@@ -152,7 +156,7 @@ def box_summary(long: DataFrame, keys: list[str], value: str = "value") -> DataF
 def box_stats(clean: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Box-plot statistics of each feature per label class."""
     features = features or config.CONTINUOUS
-    return box_summary(_long_values(labelled(clean), features, [T]), ["feature", T])
+    return box_summary(_long_values(labelled(clean), features, [T]), ["feature", T], few_groups=True)
 
 
 def cv_stability(metrics_long: DataFrame) -> DataFrame:
@@ -169,7 +173,7 @@ def histogram_by_class(clean: DataFrame, features: list[str] | None = None, bins
     long = _long_values(labelled(clean), features, [T])
     rng = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi")) \
         .withColumn("w", (F.col("hi") - F.col("lo")) / bins)
-    rng = broadcast_if_small(rng)
+    rng = F.broadcast(rng)  # one row per feature
     guess = F.floor((F.col("value") - F.col("lo")) / F.col("w")).cast("int") + 1
     # The division may round across an edge, so the edges as reported decide.
     edge = F.col("lo") + guess * F.col("w")
@@ -189,7 +193,8 @@ def kde(values: DataFrame, group: list[str], points: int = 200) -> DataFrame:
     """Gaussian density per group on a grid from min - 3h to max + 3h, h = 0.9 * s * n^(-1/5).
 
     ``values`` has the group columns and a non-null ``value``. Groups with
-    fewer than two values or zero spread have no rows.
+    fewer than two values or zero spread have no rows. Groups are taken to be
+    few (features, sexes, classes), as each has a grid of its own.
     """
     stats = values.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
@@ -198,7 +203,7 @@ def kde(values: DataFrame, group: list[str], points: int = 200) -> DataFrame:
         .withColumn("h", 0.9 * F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
     stats = stats.withColumn("x0", F.col("mn") - 3 * F.col("h")) \
         .withColumn("step", ((F.col("mx") + 3 * F.col("h")) - (F.col("mn") - 3 * F.col("h"))) / (points - 1))
-    stats = broadcast_if_small(stats)
+    stats = F.broadcast(stats)
     vc = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
     grid = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     x = F.col("x0") + (F.col("point") - 1) * F.col("step")

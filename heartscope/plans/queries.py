@@ -673,6 +673,14 @@ def logistic_fit_full(spark, data_dir):
     return models.fit_full_logistic(_clean(spark, data_dir, *config.FEATURES, "target_binary"))
 
 
+def external_validation(spark, data_dir):
+    """Quality of the risk model in each country when it has learnt from all other countries only."""
+    from heartscope.operators import transfer
+
+    cohort = _clean(spark, data_dir, "site_code", *config.FEATURES, "target_binary")
+    return transfer.external_validation(transfer.with_country(cohort, _tables(spark, data_dir).screening_sites))
+
+
 def shap_linear(spark, data_dir):
     """Exact linear attributions of held-out records, with the coefficients of the full-cohort fit."""
     from heartscope.operators import explain, models

@@ -78,7 +78,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
-def cut_lineage(df: DataFrame, fallback_dir: str) -> DataFrame:
-    """Reliable checkpoint (survives executor loss) into the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession, fallback_dir)
+def cut_lineage(df: DataFrame, fallback_dir: str | None = None) -> DataFrame:
+    """Reliable checkpoint (survives executor loss) into the shared checkpoint folder.
+
+    Where the session names none, ``fallback_dir`` or a folder in the warehouse takes its place.
+    """
+    warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir")
+    ensure_checkpoint_dir(df.sparkSession, fallback_dir or f"{warehouse.rstrip('/')}/checkpoints")
     return df.checkpoint(eager=True)

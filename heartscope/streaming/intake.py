@@ -8,8 +8,8 @@ Readers reduce the delta table with an associative aggregate, so the result
 does not depend on how lines were split into batches.
 
 * current records: each batch is reduced to one row per record id
-  (``max_by`` on the version order); the current table is the same
-  reduction over all batches.
+  (``max_by`` on the version order); the same reduction merges new batches
+  into the stored current table.
 * daily site counts: late lines (no exam time, or received more than 30
   days after the exam) go to a quarantine with their lag; on-time lines are
   kept by (source_file, line_no) and counted per (site, exam day) on read,
@@ -51,15 +51,35 @@ def read_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return file_stream(spark, source, INTAKE_SCHEMA, max_files_per_trigger)
 
 
-def current_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
+def fold_in_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Merge new deltas into the stored current-record table, and return it.
+
+    Each version of the table is a ``through_batch=<n>`` partition that holds all
+    batches up to n. So a merge reads the newest version and later deltas only,
+    and one that is stopped leaves the older version in place.
+    """
+    deltas_path, stored_path = os.path.join(out_dir, "current_deltas"), os.path.join(out_dir, "current_records")
     if not sinks.table_exists(spark, deltas_path):
         return spark.createDataFrame([], INTAKE_SCHEMA)
-    return intake_src.current_records(spark.read.parquet(deltas_path).select(*config.INTAKE_COLUMNS))
+    deltas = spark.read.parquet(deltas_path)
+    newest = deltas.agg(F.max("batch_id")).first()[0]
+    through, older = -1, deltas.limit(0)
+    if sinks.table_exists(spark, stored_path):
+        stored = spark.read.parquet(stored_path)
+        through = stored.agg(F.max("through_batch")).first()[0]
+        older = stored.filter(F.col("through_batch") == through)
+    if newest > through:
+        merged = intake_src.current_records(deltas.filter(F.col("batch_id") > through).select(*config.INTAKE_COLUMNS)
+                                            .unionByName(older.select(*config.INTAKE_COLUMNS)))
+        sinks.replace_partitions(merged.withColumn("through_batch", F.lit(newest).cast("long")), stored_path,
+                                 ["through_batch"])
+        through = newest
+    return spark.read.parquet(stored_path).filter(F.col("through_batch") == through).select(*config.INTAKE_COLUMNS)
 
 
 def run_intake_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, once: bool = True) -> DataFrame:
-    """Stream lines into the current-record delta table; returns the current table when drained."""
+    """Stream lines into the current-record deltas; when drained, merge them into the current table and return it."""
     deltas = os.path.join(out_dir, "current_deltas")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +90,7 @@ def run_intake_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint
     if not once:
         return writer.start()
     writer.trigger(availableNow=True).start().awaitTermination()
-    return current_from_deltas(spark, deltas)
+    return fold_in_deltas(spark, out_dir)
 
 
 def utc_date(ts: str) -> F.Column:

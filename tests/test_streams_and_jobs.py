@@ -47,6 +47,8 @@ def test_stream_upsert_matches_batch_for_any_split_and_restart(spark):
     assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
     again = stream_intake.run_intake_upsert(spark, src, out, ckpt, max_files_per_trigger=2)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, expected.collect()))
+    versions = spark.read.parquet(os.path.join(out, "current_records")).select("through_batch").distinct().collect()
+    assert sorted(v["through_batch"] for v in versions) == [2, 4]  # one version for each time the stream caught up
 
 
 def test_daily_counts_quarantine_late_lines_and_count_copies_once(spark):
