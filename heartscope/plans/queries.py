@@ -140,14 +140,18 @@ def _expected_rows(spark, data_dir) -> int:
     return _tables(spark, data_dir).intake_lines.select("record_id").distinct().count()
 
 
-def _checks(spark, data_dir, types=None) -> DataFrame:
-    exp = _expected_rows(spark, data_dir) if types is None or "row_count" in types else None
-    return quality.check_rows(_current(spark, data_dir), expected_rows=exp, types=types)
+def _checks(spark, data_dir, types=None, expected_rows=None) -> DataFrame:
+    if expected_rows is None and (types is None or "row_count" in types):
+        expected_rows = _expected_rows(spark, data_dir)
+    return quality.check_rows(_current(spark, data_dir), expected_rows=expected_rows, types=types)
 
 
-def dq_row_count(spark, data_dir):
-    """Row-count check: current records against one per delivered record id."""
-    return quality.select_checks(_checks(spark, data_dir, ["row_count"]), "row_count")
+def dq_row_count(spark, data_dir, expected_rows: int | None = None):
+    """Row-count check: current records against the number announced by the sites.
+
+    Without an announced number, one per delivered record id is expected.
+    """
+    return quality.select_checks(_checks(spark, data_dir, ["row_count"], expected_rows), "row_count")
 
 
 def dq_duplicate_rows(spark, data_dir):
@@ -197,11 +201,11 @@ def _seed_history(spark, data_dir) -> str:
     return path
 
 
-def dq_suite(spark, data_dir):
-    """All 35 checks as one batch, appended to the quality history."""
+def dq_suite(spark, data_dir, expected_rows: int | None = None):
+    """All 35 checks as one batch, appended to the quality history; ``expected_rows`` as in :func:`dq_row_count`."""
     from heartscope.plans import jobs
 
-    batch = quality.stamp_batch(_checks(spark, data_dir), _now())
+    batch = quality.stamp_batch(_checks(spark, data_dir, expected_rows=expected_rows), _now())
     jobs.append_check_batch(spark, batch, _seed_history(spark, data_dir))
     return batch
 
@@ -235,12 +239,17 @@ def dq_report(spark, data_dir):
                           table_path(spark, data_dir, "dq_report"))
 
 
-def dq_clean_run(spark, data_dir):
-    """Check current records, append the batch to the quality history, rebuild the cleaned table."""
+def dq_clean_run(spark, data_dir, expected_rows: int | None = None):
+    """Check current records, append the batch to the quality history, rebuild the cleaned table.
+
+    ``expected_rows`` is that of :func:`dq_row_count`.
+    """
     from heartscope.plans import jobs
 
+    if expected_rows is None:
+        expected_rows = _expected_rows(spark, data_dir)
     clean, summary = jobs.dq_clean_run(
-        spark, _current(spark, data_dir), _expected_rows(spark, data_dir), _now(),
+        spark, _current(spark, data_dir), expected_rows, _now(),
         _seed_history(spark, data_dir), table_path(spark, data_dir, "clean_records"))
     sinks.replace_table(summary, table_path(spark, data_dir, "clean_summary"))
     return clean

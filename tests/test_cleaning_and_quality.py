@@ -4,6 +4,7 @@ import datetime as dt
 
 from heartscope.operators import clean as clean_ops
 from heartscope.operators import quality
+from heartscope.plans import queries
 from heartscope.sources import intake as intake_src
 from tests.builders import intake, line
 
@@ -22,6 +23,13 @@ def test_three_identical_records_are_two_duplicates(spark):
     assert len(c) == 35
 
 
+def test_row_count_fails_when_announced_records_are_missing(spark, sf_small):
+    held = queries.dq_row_count(spark, sf_small).collect()[0]
+    assert held["passed"] == 1
+    short = queries.dq_row_count(spark, sf_small, expected_rows=int(held["check_value"]) + 1).collect()[0]
+    assert (short["check_value"], short["passed"]) == (held["check_value"], 0)
+
+
 def test_unexpected_codes_are_counted_once_after_truncation(spark):
     rows = [line(1, line_no=1, sex="1.5"), line(2, line_no=2, sex="9"), line(3, line_no=3, sex="9"),
             line(4, line_no=4, sex="?")]

@@ -1,12 +1,17 @@
 """Properties of folds, fold-local encoding, cross-validated models and linear attributions."""
 
+import datetime as dt
+import os
+import tempfile
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.operators import explain, folds, models, scores, transfer
-from heartscope.plans import queries
+from heartscope.plans import jobs, queries, training
+from tests import builders
 
 
 @pytest.fixture(scope="module")
@@ -94,6 +99,22 @@ def test_every_learner_scores_each_record_once_and_beats_the_floor(cohort, model
     assert auc > 0.6
 
 
+def test_runs_are_explained_with_their_recorded_parameters(spark, cohort):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    at = dt.datetime(2026, 1, 1)
+    runs = builders.runs(spark, [(1, at, "logistic_regression", 42, None, '{"C": 0.5, "max_iter": 50}', 2, None),
+                                 (2, at, "random_forest", 42, None, '{"n_estimators": 7, "max_depth": 3}', 2, None)])
+    store = os.path.join(out, "attributions")
+    jobs.seed_attribution_store(spark, builders.attributions(spark, [(9, 1, "age", "50", 0.1)]), store)
+    rows = training.explain_runs(spark, cohort, runs, store, os.path.join(out, "models"))
+    n = cohort.filter("target_binary is not null").count()
+    counts = {r["model_run_id"]: r["count"] for r in rows.groupBy("model_run_id").count().collect()}
+    assert counts == {1: n * len(config.FEATURES), 2: n * len(config.FEATURES)}
+    assert rows.select("model_run_id", "record_id", "feature_name").distinct().count() == 2 * n * len(config.FEATURES)
+    forest = RandomForestClassificationModel.load(os.path.join(out, "models", "random_forest", "fold=1"))
+    assert forest.getNumTrees == 7 and max(t.depth for t in forest.trees) <= 3
+
+
 def test_held_out_countries_never_teach_their_own_model(spark, cohort):
     placed = cohort.withColumn("country", F.when(F.col("record_id") % 3 > 0, F.concat(F.lit("C"), F.col("record_id") % 3)))
     rows = {r["country"]: r for r in transfer.external_validation(placed).collect()}
