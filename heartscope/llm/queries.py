@@ -30,8 +30,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document's words are to a network trained on the whole corpus."""
     docs = documents(spark, data_dir)
-    scored = docs.select("doc_id", scoring.pseudo_likelihood(F.col("text"), scoring.fit(docs)).alias("s"))
-    return scored.select("doc_id", "s.*")
+    return scoring.pseudo_likelihood(docs, scoring.fit(docs))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,39 @@
 """Masked pseudo-likelihood of documents under a small bidirectional network.
 
-The network sees the two words on each side of a word and predicts the word
-itself; a document's score sums the logarithms of these conditional chances.
-Words are known by hash. The network predicts a word's class, and within its
-class a word has its share of the corpus. Every task trains on all words of its
-documents from the same start, and the corpus model is the mean of the tasks'
+The network sees the two words on each side of a word and predicts the word's
+class; within its class a word has its share of the corpus, by its exact count.
+Classes gather words that stand between the same frequent neighbours. Counts are
+a table that grows with the corpus: its most frequent words go to every task, the
+others are joined with the documents that use them. The network knows words by
+hash, as neighbours and to find their class. Every task trains on all words of
+its documents from the same start, and the corpus model is the mean of the tasks'
 networks, weighted by their words.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
-from heartscope.llm.common import WORD
+from heartscope.llm.common import pinned
 
 WORDS, CLASSES, HIDDEN = 8192, 64, 16
 SIDES = (-2, -1, 1, 2)
 BATCH, RATE = 2048, 0.3
-#: Parameters in one row while networks are added up.
+#: Neighbours told apart on either side when classes are made: the most frequent, all others, and a text's edge.
+NEIGHBOURS = 64
+#: Words whose counts every task holds, and distinct words that a task counts before it passes them on.
+FREQUENT, COUNTED = 200_000, 500_000
+#: Numbers in one row while the tasks' arrays are added up.
 ROW = 16_384
 
 
@@ -63,8 +71,12 @@ class Network(NamedTuple):
         logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
         return hidden, logits
 
-    def learn(self, around: list[np.ndarray], classes: np.ndarray) -> None:
-        """One step of gradient descent. A word met often in a batch moves once in it."""
+    def learn(self, around: list[np.ndarray], classes: np.ndarray, moved: np.ndarray) -> None:
+        """One step of gradient descent.
+
+        The gradients of a word met several times add up. ``moved`` (side, word)
+        sums their squares from 1 on and shortens the steps of frequent words.
+        """
         hidden, logits = self.look(around)
         error = np.exp(logits)
         error[np.arange(len(classes)), classes] -= 1
@@ -72,23 +84,37 @@ class Network(NamedTuple):
         self.out[...] -= hidden.T @ error / len(classes)
         self.out_bias[...] -= error.mean(axis=0)
         self.bias[...] -= back.mean(axis=0)
-        back *= RATE
-        for side in range(len(SIDES)):
-            self.near[side][around[side]] -= back
+        for side, words in enumerate(around):
+            order = np.argsort(words.astype(np.uint16), kind="stable")
+            ordered = words[order]
+            first = np.flatnonzero(np.diff(ordered, prepend=-1))
+            met, step = ordered[first], np.add.reduceat(back[order], first)
+            moved[side, met] += (step * step).mean(axis=1)
+            self.near[side][met] -= RATE * step / np.sqrt(moved[side, met])[:, None]
 
 
 class Model(NamedTuple):
     network: np.ndarray
+    #: Class of each hashed word, and the logarithm of all words in each class.
     class_of: np.ndarray
-    log_share: np.ndarray
+    log_total: np.ndarray
+    #: Every word of the corpus (word, n), and those that tasks hold.
+    counts: DataFrame
+    frequent: dict[bytes, int]
+
+
+def spelled(text: str | None) -> list[bytes]:
+    return (text or "").lower().encode().split()
+
 
+def hashed(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORDS
 
-def windows(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Batches of (text number, word, words around it) over all words of the texts."""
+
+def windows(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """Batches of (text number, word, words around it) over all hashed words of the texts."""
     numbers, words, edge = [], [], np.full(2, WORDS)
-    for i, text in enumerate(texts):
-        found = (text or "").lower().encode().split()
-        ids = np.fromiter(map(zlib.crc32, found), np.int64, len(found)) % WORDS
+    for i, ids in enumerate(texts):
         words += [edge, ids]
         numbers += [np.full(2, -1), np.full(len(ids), i)]
     number, word = np.concatenate([*numbers, np.full(2, -1)]), np.concatenate([*words, edge])
@@ -98,67 +124,151 @@ def windows(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, l
         yield number[here], word[here], [word[here + side] for side in SIDES]
 
 
-def word_classes(docs: DataFrame, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each hashed word, and the logarithm of its share of its class, from counts over all texts."""
-    word = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(f"({WORD})")))
-    counts = np.full(WORDS, 0.5)
-    hashed = docs.select(word.alias("word")).select((F.crc32(F.col("word").cast("binary")) % WORDS).alias("id"))
-    for r in hashed.groupBy("id").count().collect():  # WORDS rows at most
-        counts[r["id"]] += r["count"]
-    # Dealt by frequency, so that the most frequent words are in classes of their own making.
-    class_of = np.empty(WORDS, np.int64)
-    class_of[np.argsort(-counts, kind="stable")] = np.arange(WORDS) % CLASSES
-    return class_of, np.log(counts / np.bincount(class_of, counts)[class_of])
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each distinct word occurs in a column of texts: word (UTF-8), n."""
+    def rows(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+                                          ["word", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                counts.update(spelled(text.as_py()))
+                if len(counts) > COUNTED:
+                    yield rows(counts)
+                    counts.clear()
+        yield rows(counts)
 
-def fit(docs: DataFrame, text_col: str = "text") -> Model:
-    """Train on every word of every text. Null and empty texts teach nothing; an empty table leaves the start network."""
-    class_of, log_share = word_classes(docs, text_col)
+    return pinned(texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = Network.start(), 0
-        for batch in batches:
-            for _, word, around in windows(batch.column(0).to_pylist()):
-                network.learn(around, class_of[word])
-                seen += len(word)
-        if seen:
-            flat = network.flat().astype(np.float64) * seen
-            rows = [flat[i:i + ROW] for i in range(0, len(flat), ROW)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([seen] * len(rows)),
-                                              pa.array(rows)], ["part", "words", "values"])
+
+def most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """Counts of the most frequent words, ``most`` at most; words of about the same count are in together or not at all."""
+    level = F.floor(F.log2("n") * 8)
+    held, lowest = 0, None
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r["level"]):
+        held += r["count"]
+        if held > most:
+            break
+        lowest = r["level"]
+    if lowest is None:
+        return {}
+    found = counts.filter(level >= lowest).select("word", "n").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True))
+
+
+def added_up(texts: DataFrame, gather: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray | None:
+    """Sum of the arrays that ``gather`` makes of each task's hashed texts; none without rows."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = gather([hashed(spelled(text.as_py())) for text in batch.column(0)] for batch in batches)
+        yield from rows({i: flat[i * ROW:(i + 1) * ROW] for i in range(-(-len(flat) // ROW))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, words, values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = sums.setdefault(part, [0, 0.0])
-                total[0] += words
-                total[1] = total[1] + np.array(values)
+            for part, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[part] = sums.get(part, 0) + values.values.to_numpy()
+        yield from rows(sums)
+
+    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([w for w, _ in sums.values()]),
-                                              pa.array([v for _, v in sums.values()])], ["part", "words", "values"])
-
-    schema = "part int, words long, values array<double>"
-    parts = docs.select(text_col).mapInArrow(train, schema).repartition("part").mapInArrow(add, schema).collect()
-    if not parts:
-        return Model(Network.start().flat(), class_of, log_share)
-    flat = np.concatenate([np.array(p["values"]) / p["words"] for p in sorted(parts, key=lambda p: p["part"])])
-    return Model(flat.astype(np.float32), class_of, log_share)
-
-
-def pseudo_likelihood(text: Column, model: Model) -> Column:
-    """Struct of ``n_words``, ``log_likelihood`` (summed over words) and ``per_word`` (null without words)."""
-    @F.pandas_udf("n_words long, log_likelihood double, per_word double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        network = Network.of(model.network)
-        for texts in batches:
-            n, total = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            for number, word, around in windows(list(texts)):
-                classes = model.class_of[word]
-                chance = network.look(around)[1][np.arange(len(word)), classes] + model.log_share[word]
-                n += np.bincount(number, minlength=len(texts))
-                total += np.bincount(number, chance, len(texts))
-            yield pd.DataFrame({"n_words": n, "log_likelihood": total,
-                                "per_word": np.where(n > 0, total / np.maximum(n, 1), np.nan)})
-
-    return score.asNondeterministic()(text)
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
+                                              pa.array(list(sums.values()), pa.list_(pa.float64()))], ["part", "values"])
+
+    schema = "part int, values array<double>"
+    found = texts.mapInArrow(parts, schema).repartition("part").mapInArrow(add, schema).collect()
+    return np.concatenate([r["values"] for r in sorted(found, key=lambda r: r["part"])]) if found else None
+
+
+def word_classes(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Class of each hashed word, from the words next to it in all texts."""
+    column = np.full(WORDS + 1, NEIGHBOURS - 2)
+    frequent = np.argsort(-counts, kind="stable")
+    column[frequent[:NEIGHBOURS - 2]] = np.arange(NEIGHBOURS - 2)
+    column[WORDS] = NEIGHBOURS - 1
+
+    def gather(batches: Iterator[list[np.ndarray]]) -> np.ndarray:
+        met = np.zeros(WORDS * 2 * NEIGHBOURS)
+        for ids in batches:
+            for _, word, (_, left, right, _) in windows(ids):
+                np.add.at(met, word * 2 * NEIGHBOURS + column[left], 1.0)
+                np.add.at(met, (word * 2 + 1) * NEIGHBOURS + column[right], 1.0)
+        return met
+
+    met = added_up(texts, gather)
+    met = np.zeros((WORDS, 2 * NEIGHBOURS)) if met is None else met.reshape(WORDS, -1)
+    # Each word goes to the class whose neighbours explain its own best; the most frequent words start the classes.
+    usual = (met.sum(axis=0) + 1) / (met.sum() + met.shape[1])
+    around = met[frequent[:CLASSES]]
+    for _ in range(30):
+        chances = around + 10 * usual
+        class_of = (met @ np.log(chances / chances.sum(axis=1, keepdims=True)).T).argmax(axis=1)
+        around = np.zeros((CLASSES, met.shape[1]))
+        np.add.at(around, class_of, met)
+    return class_of
+
+
+def fit(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) -> Model:
+    """Train on every word of every text. Null and empty texts teach nothing; an empty table leaves the start network.
+
+    Tasks hold the counts of up to ``frequent`` words, which changes no score.
+    """
+    texts = docs.select(text_col)
+    counts = word_counts(texts)
+    by_hash = np.zeros(WORDS)
+    for r in counts.groupBy((F.crc32("word") % WORDS).alias("id")).agg(F.sum("n").alias("n")).collect():
+        by_hash[r["id"]] = r["n"]
+    class_of = word_classes(texts, by_hash)
+
+    def train(batches: Iterator[list[np.ndarray]]) -> np.ndarray:
+        network, seen, moved = Network.start(), 0, np.ones((len(SIDES), WORDS + 1), np.float32)
+        for ids in batches:
+            for _, word, around in windows(ids):
+                network.learn(around, class_of[word], moved)
+                seen += len(word)
+        return np.append(network.flat().astype(np.float64) * seen, seen)
+
+    flat = added_up(texts, train)
+    network = Network.start().flat() if flat is None or not flat[-1] else (flat[:-1] / flat[-1]).astype(np.float32)
+    log_total = np.log(np.bincount(class_of, by_hash, CLASSES) + 1)
+    return Model(network, class_of, log_total, counts, most_frequent(counts, frequent))
+
+
+def pseudo_likelihood(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's id, ``n_words``, ``log_likelihood`` (summed over words) and ``per_word`` (null without words).
+
+    A word that the corpus lacks counts as met once.
+    """
+    flat, class_of, log_total = model.network, model.class_of, model.log_total
+    frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network, count_of = Network.of(flat), frequent.value.get
+        for batch in batches:
+            ids, others, total = [], [], np.zeros(batch.num_rows)
+            for i, text in enumerate(batch.column(1)):
+                words = spelled(text.as_py())
+                counts = np.fromiter(map(count_of, words, repeat(0)), np.int64, len(words))
+                total[i] = np.log(np.maximum(counts, 1)).sum()
+                others.append([words[k] for k in np.flatnonzero(counts == 0)])
+                ids.append(hashed(words))
+            for number, word, around in windows(ids):
+                classes = class_of[word]
+                chance = network.look(around)[1][np.arange(len(word)), classes] - log_total[classes]
+                total += np.bincount(number, chance, len(total))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array(total),
+                                              pa.array(others, pa.list_(pa.binary()))], ["id", "n_words", "known", "others"])
+
+    given = docs.select(F.col(id_col).alias("id"), F.col(text_col))
+    schema = (StructType([given.schema["id"]]).add("n_words", "long").add("known", "double")
+              .add("others", ArrayType(BinaryType())))
+    # Kept once, so that a row's number stays its own.
+    rows = pinned(given.mapInArrow(score, schema).withColumn("number", F.monotonically_increasing_id()))
+    # The logarithm of 1 adds nothing.
+    rest = (rows.select("number", F.explode("others").alias("word")).join(model.counts.filter("n > 1"), "word")
+            .groupBy("number").agg(F.sum(F.log("n")).alias("rest")))
+    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    return rows.join(rest, "number", "left").select(
+        F.col("id").alias(id_col), "n_words", total.alias("log_likelihood"),
+        F.try_divide(total, F.col("n_words")).alias("per_word"))

@@ -231,7 +231,28 @@ def test_scoring_prefers_the_order_it_learnt(spark):
     mixed = sentence(1).split()
     random.Random(3).shuffle(mixed)
     trial = docs(spark, [(1, sentence(1), "a"), (2, " ".join(mixed), "a"), (3, None, "a")])
-    got = {r.doc_id: r.s for r in trial.select("doc_id", scoring.pseudo_likelihood(F.col("text"), model).alias("s")).collect()}
+    got = {r.doc_id: r for r in scoring.pseudo_likelihood(trial, model).collect()}
     assert got[1].log_likelihood > got[2].log_likelihood + 50
     assert (got[3].n_words, got[3].log_likelihood) == (0, 0.0)
     assert scoring.fit(docs(spark, [])).network.size == model.network.size
+
+
+def test_words_that_share_a_hash_have_their_own_chances(spark):
+    rare = next(w for w in (f"w{i}" for i in range(10**6)) if zlib.crc32(w.encode()) % scoring.WORDS
+                == zlib.crc32(b"common") % scoring.WORDS)
+    table = docs(spark, [(i, "common " * 50 + words(i, 20), "a") for i in range(20)] + [(90, f"{rare} {rare}", "a")])
+    trial = docs(spark, [(1, "common", "a"), (2, rare, "a"), (3, "never met", "a"), (None, "common", "a")])
+    for frequent in (1000, 1, 0):  # also with counts that are joined in
+        got = {r.doc_id: r.log_likelihood for r in scoring.pseudo_likelihood(trial, scoring.fit(table, frequent=frequent)).collect()}
+        assert got[1] - got[2] == pytest.approx(np.log(1000 / 2))
+        assert got[None] == got[1] and np.isfinite(got[3])
+
+
+def test_gradients_of_a_repeated_neighbour_add_up():
+    moves = []
+    for times in (1, 2):
+        network, moved = scoring.Network.start(), np.ones((4, scoring.WORDS + 1), np.float32)
+        before = network.near[1][5].copy()
+        network.learn([np.full(times, 5)] * 4, np.full(times, 3), moved)
+        moves.append(network.near[1][5] - before)
+    assert moves[1] == pytest.approx(2 * moves[0], rel=0.1)
