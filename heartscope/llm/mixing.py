@@ -104,18 +104,33 @@ def planned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sou
         "start", "end", F.try_divide(F.col("offset") + F.col("within") * F.col("bucket_size"), "source_size").alias("due"))
 
 
+def positions() -> Column:
+    """Training positions (0 to 1) of a planned row's copies, first to last; empty for a row that is not taken."""
+    passes = F.when(F.col("copies") > 0, F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).otherwise(
+        F.array().cast("array<bigint>"))
+    return F.transform(passes, position)
+
+
+def position(nth: Column) -> Column:
+    """When the copy of a planned row that the ``nth`` pass (from 0) takes is due."""
+    # Solve start * t + (end - start) * t^2 / 2 = used * (start + end) / 2 for the time t, in a form safe for end = start.
+    used = F.least(F.lit(1.0), F.try_divide((nth + F.col("due")) * F.col("source_size"), F.col("target")))
+    area = used * (F.col("start") + F.col("end"))
+    root = F.sqrt(F.col("start") * F.col("start") + (F.col("end") - F.col("start")) * area)
+    return F.coalesce(F.try_divide(area, F.col("start") + root), F.lit(0.0))
+
+
+def schedule(docs: DataFrame, **options) -> DataFrame:
+    """The rows of :func:`planned` with ``positions``, sorted by the first; rows that are not taken come last."""
+    first = F.try_element_at("positions", F.lit(1))
+    return planned(docs, **options).withColumn("positions", positions()).orderBy(first.asc_nulls_last(), "due")
+
+
 def curriculum(docs: DataFrame, position_col: str | None = None, **options) -> DataFrame:
     """The mix itself: every copy of every taken row of ``docs``, sorted by training position.
 
     ``options`` are those of :func:`planned`. With ``position_col``, the position
     (0 to 1) is added under that name.
     """
-    copies = planned(docs, **options).filter("copies > 0").withColumn(
-        "pass", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    # Solve start * t + (end - start) * t^2 / 2 = used * (start + end) / 2 for the time t, in a form safe for end = start.
-    used = F.least(F.lit(1.0), F.try_divide((F.col("pass") + F.col("due")) * F.col("source_size"), F.col("target")))
-    area = used * (F.col("start") + F.col("end"))
-    root = F.sqrt(F.col("start") * F.col("start") + (F.col("end") - F.col("start")) * area)
-    at = F.coalesce(F.try_divide(area, F.col("start") + root), F.lit(0.0))
-    out = copies.select("row", at.alias("at")).orderBy("at")
+    out = planned(docs, **options).select("row", F.explode(positions()).alias("at")).orderBy("at")
     return out.select("row.*", *([F.col("at").alias(position_col)] if position_col else []))

@@ -68,6 +68,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of all sources takes."""
-    return mixing.planned(documents(spark, data_dir)).select(
-        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    """How many words of each document a mix of all sources takes, and when in training; in training order."""
+    return mixing.schedule(documents(spark, data_dir).select("doc_id", "text", "source")).select(
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
+        "positions")

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from heartscope.llm import chat, exact, language, lines, mixing, neighbours, packing, quality, scoring, simhash
-from heartscope.llm.queries import tokenizer_file
+from heartscope.llm.queries import source_mix, tokenizer_file
 
 # Column names that the operators use themselves.
 DOCS = ("doc_id long, text string, source string, lang string, row string, name string, fp string, size string, "
@@ -256,3 +256,15 @@ def test_gradients_of_a_repeated_neighbour_add_up():
         network.learn([np.full(times, 5)] * 4, np.full(times, 3), moved)
         moves.append(network.near[1][5] - before)
     assert moves[1] == pytest.approx(2 * moves[0], rel=0.1)
+
+
+def test_source_mix_gives_each_document_its_training_positions(spark, tmp_path):
+    rows = [(i, words(i, 5 + i % 40), f"s{i % 5}") for i in range(200)] + [(900, None, "s1")]
+    docs(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = source_mix(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, _, _ in rows)
+    assert all(len(r.positions) == r.copies and r.positions == sorted(r.positions) for r in got)
+    first = [r.positions[0] for r in got if r.positions]
+    assert first == sorted(first) and all(not r.positions for r in got[len(first):])
+    mix = mixing.curriculum(docs(spark, rows), position_col="position").select("doc_id", "position").collect()
+    assert sorted((r.doc_id, p) for r in got for p in r.positions) == sorted(map(tuple, mix))
