@@ -9,7 +9,6 @@ how far the text can be compressed at all.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -39,6 +38,9 @@ def measures(texts: Iterable[str | None], good: bytes, bad: bytes) -> np.ndarray
     """
     coders = []
     for content in (bad, good):
+        if not content:
+            coders.append(zstandard.ZstdCompressor(level=LEVEL, write_content_size=False))
+            continue
         shared = zstandard.ZstdCompressionDict(content)
         shared.precompute_compress(level=LEVEL)
         coders.append(zstandard.ZstdCompressor(dict_data=shared, write_content_size=False, write_dict_id=False))
@@ -72,39 +74,52 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, max_chars: in
     """Learn from the texts of ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
 
     At most ``max_texts`` documents of each label are used, those with the
-    smallest id hashes, and of these no more than ``max_chars`` characters; a
-    third of them calibrate the score. Null and empty texts and null labels teach
-    nothing. With fewer than 20 texts of either label there is nothing to learn,
-    which is an error.
+    smallest id hashes, and of these as many different texts and no more than
+    ``max_chars`` characters; a third of them calibrate the score. Null and empty
+    texts and null labels teach nothing. Without a text of either label there is
+    nothing to tell apart, and every text scores 0.5.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).join(
         docs.select(F.col(id_col).alias("id")), "id")
+    given = docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                                       F.xxhash64(text_col).alias("hash"))
     by_label = {}
     for label in (1, 0):
         # Chosen by id alone, so that no other document's text is moved.
         chosen = marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_texts)
-        texts = (docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-                 .join(F.broadcast(chosen.select("id").distinct()), "id").select("text"))
+        texts = given.join(F.broadcast(chosen.select("id").distinct()), "id")
+        # Sizes first, so that only texts within the budget are moved.
+        sizes = texts.select("hash", F.length("text").alias("n")).distinct().orderBy("hash").limit(max_texts).collect()
         held = Budget(max_chars)
-        # The order of rows may vary between runs; which texts are used must not.
-        by_label[label] = [t for t in sorted((r["text"] for r in texts.collect()), key=lambda t: zlib.crc32(t.encode()))
-                           if held.take(len(t))]
-        if len(by_label[label]) < 20:
-            raise ValueError(f"{len(by_label[label])} texts have label {label}; 20 are needed")
-    shared = {label: zstandard.train_dictionary(dictionary_bytes, [t.encode() for i, t in enumerate(texts) if i % 3],
-                                                level=LEVEL).as_bytes() for label, texts in by_label.items()}
+        taken = [r["hash"] for r in sizes if held.take(r["n"])]
+        found = texts.filter(F.col("hash").isin(taken)).groupBy("hash").agg(F.min("text").alias("text")).collect()
+        # The order of rows may vary between runs; which texts calibrate must not.
+        by_label[label] = [r["text"] for r in sorted(found, key=lambda r: r["hash"])]
+    if not all(by_label.values()):
+        return QualityModel(b"", b"", np.array([[0.0, 0.0], [1.0, 1.0]]), np.zeros(3))
+    shared = {label: dictionary([t.encode() for i, t in enumerate(texts) if i % 3], dictionary_bytes)
+              for label, texts in by_label.items()}
     unseen = [(t, label) for label, texts in by_label.items() for t in texts[::3]]
     x = measures((t for t, _ in unseen), shared[1], shared[0])
     return QualityModel(shared[1], shared[0], *calibrated(x, np.array([label for _, label in unseen], float)))
 
 
+def dictionary(texts: list[bytes], size: int) -> bytes:
+    """A trained dictionary, or the texts themselves where they are too few or too short to train one."""
+    try:
+        return zstandard.train_dictionary(size, texts, level=LEVEL).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"\n".join(texts)[-size:]
+
+
 class Budget:
     def __init__(self, total: int):
         self.left = total
 
     def take(self, n: int) -> bool:
-        self.left -= n
-        return self.left >= 0
+        fits = n <= self.left
+        self.left -= n if fits else 0
+        return fits
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

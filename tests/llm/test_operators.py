@@ -218,8 +218,24 @@ def test_quality(spark):
     unseen = [r for r in scored if 400 <= r.doc_id < 600]
     assert np.mean([(r.s >= 0.5) == r.doc_id % 2 for r in unseen]) > 0.95
     assert all(0 <= r.s <= 1 for r in scored)
-    with pytest.raises(ValueError):
-        quality.fit(table, labels.filter("doc_id < 10"))
+
+
+def test_quality_is_defined_with_few_labels(spark):
+    def text(i):
+        return words(i, 80) if i % 2 else words(i, 80).upper().replace(" ", "!! ")
+    table = docs(spark, [(i, text(i), "a") for i in range(60)] + [(7, None, "a")])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    for known, right in (("doc_id < 16", 0.9), ("doc_id < 2", 0), ("doc_id = 1", 0), ("false", 0)):
+        model = quality.fit(table, labels.filter(known))
+        scored = table.select("doc_id", quality.quality_score(F.col("text"), model).alias("s")).collect()
+        assert len(scored) == 61 and all(0 <= r.s <= 1 for r in scored)
+        assert np.mean([(r.s >= 0.5) == r.doc_id % 2 for r in scored if r.doc_id >= 16]) >= right
+    assert {r.s for r in scored} == {0.5}
+
+
+def test_only_the_text_that_does_not_fit_is_skipped():
+    held = quality.Budget(10)
+    assert [held.take(n) for n in (4, 50, 6, 1)] == [True, False, True, False]
 
 
 def test_scoring_prefers_the_order_it_learnt(spark):
