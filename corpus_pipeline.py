@@ -15,8 +15,14 @@ from heartscope.llm.queries import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents written in a language; those without a letter go. ``lang`` is filled in where it is missing."""
-    found = language.language(F.col("text"), language.fit(docs)).alias("found")
+    """Keep documents written in a language; those without a letter go. ``lang`` is filled in where it is missing.
+
+    If no document's language is known, there is nothing to fill in.
+    """
+    prototypes = language.fit(docs)
+    if not prototypes:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.language(F.col("text"), prototypes).alias("found")
     kept = docs.select(whole_row(docs).alias("row"), found).filter(F.col("found.lang") != language.UNKNOWN)
     return kept.select(*[F.coalesce("row.lang", "found.lang").alias(c) if c == "lang" else F.col(f"row.`{c}`")
                          for c in docs.columns])

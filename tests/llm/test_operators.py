@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from heartscope.llm import chat, exact, language, lines, mixing, neighbours, packing, quality, scoring, simhash
 from heartscope.llm.queries import source_mix, tokenizer_file
 
@@ -284,3 +285,11 @@ def test_source_mix_gives_each_document_its_training_positions(spark, tmp_path):
     assert first == sorted(first) and all(not r.positions for r in got[len(first):])
     mix = mixing.curriculum(docs(spark, rows), position_col="position").select("doc_id", "position").collect()
     assert sorted((r.doc_id, p) for r in got for p in r.positions) == sorted(map(tuple, mix))
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    table = docs(spark, [(1, "some text", "a"), (2, "12 !", "a"), (3, None, "a"), (4, "é", "a")]).withColumn(
+        "lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
