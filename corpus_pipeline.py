@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that its predecessor kept. All but the last
-return the columns of the documents table.
+return the columns of the documents table; mixing adds each row's training position.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and order documents so that sources meet their weights over training."""
-    return mixing.curriculum(docs)
+    return mixing.curriculum(docs, position_col="position")
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 2048 tokens."""
-    return packing.packed(docs, tokenizer_file())
+    """Pack the mix into sequences of 2048 tokens, numbered in training order."""
+    return packing.packed(docs, tokenizer_file(), order_col="position")
 
 
 STAGES = [

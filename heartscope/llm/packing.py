@@ -113,30 +113,51 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(sorted(plan), columns=["length", "first", "n", "sequence_id", "offset"], dtype="int64")
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
-    """Pieces with their rank within (task, length): doc_id, piece, start, length, ids_crc32, task, rank."""
+def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col: str, text_col: str,
+           order_col: str | None = None) -> DataFrame:
+    """Pieces with their rank within (task, length): doc_id, piece, start, length, ids_crc32, task, rank, place.
+
+    ``place`` is the document's value of ``order_col``, null without one.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, task, seen = word_ids(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, text, place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = np.append(ids_of(text or ""), np.array(end_id, "<u4"))
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start:start + capacity]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)]))
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), task, seen[len(part)],
+                                 place))
                     seen[len(part)] += 1
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types,
                                                                                 strict=True)], schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64()), ("task", pa.int32()), ("rank", pa.int64())])
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long")
+                        ("ids_crc32", pa.int64()), ("task", pa.int32()), ("rank", pa.int64()),
+                        ("place", pa.float64())])
+    place = F.col(order_col) if order_col else F.lit(None)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col), place.cast("double").alias("place")).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, rank long, place double")
+
+
+def in_order(placed: DataFrame) -> DataFrame:
+    """Number the sequences of placed pieces anew, from 0, by the mean ``place`` of their pieces."""
+    by_place = placed.groupBy("sequence_id").agg(F.avg("place").alias("mean")).orderBy("mean", "sequence_id")
+    # A row's number holds its sorted partition and, in the lower 33 bits, its rank there.
+    ranked = pinned(by_place.select("sequence_id")).select(F.col("sequence_id").alias("old"),
+                                                           F.monotonically_increasing_id().alias("at"))
+    part = F.shiftright("at", 33)
+    sizes = {r["part"]: r["count"] for r in ranked.groupBy(part.alias("part")).count().collect()}
+    before = np.cumsum([0] + [sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)]).tolist()
+    number = F.element_at(F.lit(before), (part + 1).cast("int")) + F.col("at").bitwiseAND(F.lit(2**33 - 1))
+    return placed.join(ranked.select("old", number.cast("long").alias("new")), placed.sequence_id == F.col("old")).select(
+        *[F.col("new").alias(c) if c == "sequence_id" else F.col(c) for c in placed.columns])
 
 
 def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", order_col: str | None = None) -> DataFrame:
     """Where each piece of each document goes.
 
     Columns: doc_id, piece (from 0), start (its document's ids before it),
@@ -146,10 +167,12 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
     document, so null and empty texts are pieces of one token. Documents longer
     than ``capacity`` are cut into pieces of that length and a rest. Repeated rows
     and null ids are packed like others; other columns are ignored; an empty table
-    gives an empty result.
+    gives an empty result. With ``order_col``, a number, sequences are numbered by
+    the mean of their pieces' documents' values.
     """
     # Kept once: ranks depend on how tasks met the rows.
-    cut = pinned(pieces(docs, tokenizer, capacity, end_id, id_col, text_col))
+    cut = pieces(docs, tokenizer, capacity, end_id, id_col, text_col, order_col)
+    cut = pinned(cut if order_col else cut.drop("place"))
     by_task = pinned(cut.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")))
     histogram = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = best_fit_plan(histogram, capacity)
@@ -164,5 +187,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
 
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    return (cut.join(earlier, ["length", "task"]).withColumn("at", place("length", F.col("rank") + F.col("earlier")))
-            .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset"))
+    placed = (cut.join(earlier, ["length", "task"]).withColumn("at", place("length", F.col("rank") + F.col("earlier")))
+              .select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset",
+                      *(["place"] if order_col else [])))
+    return in_order(placed).drop("place") if order_col else placed

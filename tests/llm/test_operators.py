@@ -293,3 +293,16 @@ def test_texts_stay_when_no_language_is_known(spark):
     kept = corpus_pipeline.known_language(spark, table, "")
     assert kept.columns == table.columns
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (4, None)]
+
+
+def test_sequences_are_numbered_in_the_given_order(spark):
+    rows = [(i, words(i, 5 + i * 7 % 60), "a") for i in range(120)]
+    table = docs(spark, rows).withColumn("position", 1 - F.col("doc_id") / 120)
+    got = packing.packed(table, tokenizer_file(), capacity=256, order_col="position").collect()
+    places, filled = {}, {}
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+        places.setdefault(r.sequence_id, []).append(1 - r.doc_id / 120)
+    means = [np.mean(p) for p in places.values()]
+    assert list(places) == list(range(len(places))) and np.all(np.diff(means) >= -1e-9)
