@@ -6,12 +6,15 @@ return the columns of the documents table; mixing adds each row's training posit
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartscope.llm import language, lines, mixing, packing, simhash
-from heartscope.llm.common import documents, pinned, whole_row
+from heartscope.llm.common import documents, whole_row
 from heartscope.llm.queries import tokenizer_file
+from heartscope.session import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -60,8 +63,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of one folder; each stage's result is kept in the shared checkpoint folder."""
-    docs = documents(spark, data_dir)
-    for _, stage in STAGES:
-        docs = pinned(stage(spark, docs, data_dir))
+    """All stages over the documents of one folder; each stage's result is a Parquet table in a new folder of the output root."""
+    docs, name = documents(spark, data_dir), f"corpus-{uuid.uuid4().hex}"
+    for number, (_, stage) in enumerate(STAGES):
+        path = table_path(spark, data_dir, f"{name}/{number}")
+        stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -306,3 +306,9 @@ def test_sequences_are_numbered_in_the_given_order(spark):
         places.setdefault(r.sequence_id, []).append(1 - r.doc_id / 120)
     means = [np.mean(p) for p in places.values()]
     assert list(places) == list(range(len(places))) and np.all(np.diff(means) >= -1e-9)
+
+
+def test_pipeline_reads_its_stages_back_from_parquet(spark, tmp_path):
+    docs(spark, [(i, words(i, 40), f"s{i % 3}") for i in range(30)]).write.parquet(str(tmp_path / "documents.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    assert out.count() > 0 and out.inputFiles() and all(f.endswith(".parquet") for f in out.inputFiles())
