@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heartscope.llm.common import pinned
+from heartscope.llm.common import numbered, pinned
 
 #: Words, and parts of words, whose ids a task keeps at once.
 KEPT_WORDS = 300_000
@@ -145,15 +145,9 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
 def in_order(placed: DataFrame) -> DataFrame:
     """Number the sequences of placed pieces anew, from 0, by the mean ``place`` of their pieces."""
     by_place = placed.groupBy("sequence_id").agg(F.avg("place").alias("mean")).orderBy("mean", "sequence_id")
-    # A row's number holds its sorted partition and, in the lower 33 bits, its rank there.
-    ranked = pinned(by_place.select("sequence_id")).select(F.col("sequence_id").alias("old"),
-                                                           F.monotonically_increasing_id().alias("at"))
-    part = F.shiftright("at", 33)
-    sizes = {r["part"]: r["count"] for r in ranked.groupBy(part.alias("part")).count().collect()}
-    before = np.cumsum([0] + [sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)]).tolist()
-    number = F.element_at(F.lit(before), (part + 1).cast("int")) + F.col("at").bitwiseAND(F.lit(2**33 - 1))
-    return placed.join(ranked.select("old", number.cast("long").alias("new")), placed.sequence_id == F.col("old")).select(
-        *[F.col("new").alias(c) if c == "sequence_id" else F.col(c) for c in placed.columns])
+    ranked = numbered(by_place.select(F.col("sequence_id").alias("old")), "new")
+    return placed.join(ranked, placed.sequence_id == F.col("old")).select(
+        *[(F.col("new") - 1).alias(c) if c == "sequence_id" else F.col(c) for c in placed.columns])
 
 
 def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id",

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heartscope.llm import exact, language, lines, mixing, neighbours, packing, quality, scoring, simhash
+from heartscope.llm import exact, language, lines, mixing, neighbours, packing, quality, resampling, rules, scoring, simhash
 from heartscope.llm.common import documents, held_out
 from heartscope.sources.tables import read_table
 
@@ -72,3 +72,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.schedule(documents(spark, data_dir).select("doc_id", "text", "source")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
         "positions")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and quality verdict of each document."""
+    return rules.quality_rules(documents(spark, data_dir))
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn by how much they read like the benchmark's texts."""
+    return resampling.resampled(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
