@@ -16,6 +16,9 @@ from heartscope.llm.common import documents, whole_row
 from heartscope.llm.queries import tokenizer_file
 from heartscope.session import table_path
 
+#: Column with a row's training position; underscores are added where the documents have one of that name.
+POSITION = "position"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents written in a language; those without a letter go. ``lang`` is filled in where it is missing.
@@ -45,12 +48,17 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and order documents so that sources meet their weights over training."""
-    return mixing.curriculum(docs, position_col="position")
+    taken = {c.lower() for c in docs.columns}
+    name = POSITION
+    while name in taken:
+        name += "_"
+    return mixing.curriculum(docs, position_col=name)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the mix into sequences of 2048 tokens, numbered in training order."""
-    return packing.packed(docs, tokenizer_file(), order_col="position")
+    # The mix adds its column last.
+    return packing.packed(docs, tokenizer_file(), order_col=docs.columns[-1])
 
 
 STAGES = [
