@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heartscope.llm.common import pinned, whole_row
+from heartscope.llm.common import pinned, small, whole_row
 
 #: The base-2 logarithm of a sketch's size; estimates then err by about 3 %.
 SKETCH_LOG_SIZE = 10
@@ -38,7 +38,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_
                         site_col: str = "source") -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text_col``, and all other columns as they were.
 
-    A line is the text between newlines without surrounding spaces and tabs;
+    A line is the text between newlines without white space at its ends;
     blank lines are never boilerplate. Of a boilerplate line, the occurrence in
     the row with the smallest id stays (null ids come last, then the earlier
     place counts), so no line vanishes from the corpus. Rows stay even when their
@@ -50,9 +50,10 @@ def without_boilerplate(docs: DataFrame, min_sites: int = 5, id_col: str = "doc_
     placed = docs.select(F.col(id_col).alias("id"), name.alias("name"), F.col(site_col).cast("string").alias("site"),
                          F.posexplode(F.split(F.col(text_col), "\n")).alias("place", "line"))
     at = F.struct(F.col("id").isNull(), F.col("id"), F.col("name"), F.col("place"))
-    lines = pinned(placed.withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).filter("line <> ''").select(
+    lines = pinned(placed.withColumn("line", F.btrim("line", F.lit(" \t\r"))).filter("line <> ''").select(
         F.xxhash64("line").alias("line"), "site", at.alias("at")))
-    common = widespread_lines(lines, min_sites)
+    # Sent to every task where it is small, since a very common line would otherwise gather in one.
+    common = small(pinned(widespread_lines(lines, min_sites)), 200_000)
     drops = (lines.join(common, "line").filter(F.col("at") != F.col("first"))
              .groupBy(F.col("at.name").alias("in_row"), F.col("at.id").alias("in_id"))
              .agg(F.collect_set("at.place").alias("places")))
