@@ -21,6 +21,8 @@ SIZE = 1024
 GRAM = 3
 #: Symbols for letters: 0 stands for everything between words, 1 to 26 for a to z, the others are shared by hash.
 SYMBOLS = 128
+#: N-grams that a learning task holds before it adds them up.
+HELD_GRAMS = 1_000_000
 #: How strongly differences between cosines count in the score.
 SHARPNESS = 25.0
 UNKNOWN = "und"
@@ -67,6 +69,15 @@ def bundle(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total
 
 
+def add_up(together: dict[str, list], profiles: dict[str, np.ndarray]) -> None:
+    """Bundle the held n-grams of each language into its profile, equal ones at once, and let go of them."""
+    for lang, found in together.items():
+        codes, of = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
+        summed = np.bincount(of, np.concatenate([w for _, w in found]), len(codes))
+        profiles[lang] = profiles.get(lang, 0) + bundle(codes, summed)
+    together.clear()
+
+
 def fit(known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """Unit prototype of every language in ``known``, from all its texts.
 
@@ -75,16 +86,17 @@ def fit(known: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dic
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles: dict[str, np.ndarray] = {}
+        together: dict[str, list] = {}
+        held = 0
         for batch in batches:
-            langs, texts = (c.to_pylist() for c in batch.columns)
-            together: dict[str, list] = {}
-            for lang, text in zip(langs, texts, strict=True):
-                codes, counts = grams(text)
-                together.setdefault(lang, []).append((codes, counts / max(1, counts.sum())))
-            for lang, found in together.items():
-                codes, of = np.unique(np.concatenate([c for c, _ in found]), return_inverse=True)
-                summed = np.bincount(of, np.concatenate([w for _, w in found]), len(codes))
-                profiles[lang] = profiles.get(lang, 0) + bundle(codes, summed)
+            for lang, text in zip(*batch.columns, strict=True):
+                codes, counts = grams(text.as_py())
+                together.setdefault(lang.as_py(), []).append((codes, counts / max(1, counts.sum())))
+                held += len(codes)
+                if held > HELD_GRAMS:
+                    add_up(together, profiles)
+                    held = 0
+        add_up(together, profiles)
         for lang, profile in profiles.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * SIZE), pa.array(range(SIZE), pa.int32()),
                                               pa.array(profile)], ["lang", "place", "value"])

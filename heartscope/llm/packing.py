@@ -27,8 +27,10 @@ from tokenizers import Tokenizer
 
 from heartscope.llm.common import numbered, pinned
 
-#: Words, and parts of words, whose ids a task keeps at once.
-KEPT_WORDS = 300_000
+#: Memory that a task spends on the ids of words it has met, and how many parts of words it remembers.
+KEPT_BYTES, KEPT_PARTS = 48_000_000, 50_000
+#: What a remembered word takes beside its letters and ids.
+ENTRY_BYTES = 200
 #: A word of Latin letters and the ASCII punctuation after it.
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
@@ -44,7 +46,8 @@ class WordIds:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[bytes, bytes] = {}
-        self.part = lru_cache(maxsize=KEPT_WORDS)(self._part)
+        self.held = 0
+        self.part = lru_cache(maxsize=KEPT_PARTS)(self._part)
         # How the tokenizer writes the bytes of letters outside ASCII.
         self.spelling = {c: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
                          for c in range(0xDF, 0x100) if chr(c).isalpha()}
@@ -65,13 +68,22 @@ class WordIds:
         words, known = text.encode().lower().split(), self.ids
         found = list(map(known.get, words))
         if None in found:
-            if len(known) > KEPT_WORDS:
-                known.clear()
             for i, word in enumerate(words):
                 if found[i] is None:
-                    found[i] = known[word] = known.get(word) or self._word(word.decode())
+                    found[i] = known.get(word)
+                    if found[i] is None:
+                        found[i] = known[word] = self._word(word.decode())
+                        self.held += len(word) + len(found[i]) + ENTRY_BYTES
+            if self.held > KEPT_BYTES:
+                self.forget()
         return np.frombuffer(b"".join(found), "<u4")
 
+    def forget(self) -> None:
+        """Free the memory that met words take."""
+        self.ids.clear()
+        self.part.cache_clear()
+        self.held = 0
+
 
 @lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
@@ -120,7 +132,14 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id_col:
     ``place`` is the document's value of ``order_col``, null without one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task, seen = word_ids(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        ids_of = word_ids(tokenizer)
+        try:
+            yield from cut_with(ids_of, batches)
+        finally:  # the process may go on to other tasks
+            ids_of.forget()
+
+    def cut_with(ids_of: WordIds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
             for doc_id, text, place in zip(*(c.to_pylist() for c in batch.columns), strict=True):
