@@ -19,7 +19,7 @@ from heartscope import config
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
 from heartscope.operators import comparison, encodings, intake_checks, profile, quality, runs as run_ops, scores, trends
-from heartscope.session import table_path
+from heartscope.session import cut_lineage, table_path
 from heartscope.sources import intake, sinks
 from heartscope.sources.tables import Tables, table_file
 
@@ -58,6 +58,13 @@ def ingest_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.ingest(spark, table_file(data_dir, "intake_lines"), table_path(spark, data_dir, "intake_landed"))
 
 
+def land_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land delivered lines as a typed raw table, keeping every text that its type cannot give back."""
+    from heartscope.sources import typed
+
+    return typed.land(_tables(spark, data_dir).intake_lines, table_path(spark, data_dir, "typed_records"))
+
+
 def current_intake_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all delivered lines into the stored current-record table."""
     lines = intake.read_intake(spark, table_file(data_dir, "intake_lines"))
@@ -793,6 +800,34 @@ def shap_tree(spark, data_dir):
     return parts[0].unionByName(parts[1]).select("model_type", "fold", "record_id", "feature_name", "shap_value")
 
 
+def explain_stored_models(spark, data_dir, model_types=("logistic_regression", "random_forest"), params=None):
+    """Cross-validate, store every fold's model, and explain each held-out prediction with the model that made it."""
+    from functools import reduce
+
+    from heartscope.operators import fold_models
+
+    clean = _folded(spark, data_dir).persist()
+    parts = []
+    try:
+        for m in model_types:
+            store = fold_models.train(clean, m, config.DEFAULT_FOLDS, config.DEFAULT_SEED,
+                                      table_path(spark, data_dir, f"fold_models/{m}"), (params or {}).get(m))
+            parts.append(cut_lineage(fold_models.explain(store, clean)).withColumn("model_type", F.lit(m)))
+    finally:
+        clean.unpersist()
+    return reduce(DataFrame.unionByName, parts).select(
+        "model_type", "record_id", "fold", "feature_name", "shap_value", "base_value", "predicted_probability")
+
+
+def run_lineage_audit(spark, data_dir):
+    """Runs whose stored predictions, metrics or attributions are missing or come from another run's records."""
+    from heartscope.operators import lineage
+
+    t = _tables(spark, data_dir)
+    return lineage.run_lineage_audit(t.model_runs, t.run_records, {
+        "predictions": t.predictions, "metrics": t.record_losses, "attributions": t.attributions})
+
+
 # ---------------------------------------------------------------- labelled views
 
 def risk_band_distribution(spark, data_dir):

@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ["intake_lines", "screening_sites", "model_runs", "predictions", "attributions", "dq_checks", "model_slots"]
+TABLES = ["intake_lines", "screening_sites", "model_runs", "predictions", "attributions", "dq_checks", "model_slots",
+          "run_records", "record_losses"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
