@@ -19,7 +19,7 @@ from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
 from heartscope.operators import quality, runs as run_ops, scores
 from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
-from heartscope.sources import sinks
+from heartscope.sources import sinks, versions
 from heartscope.sources.csv_files import read_header_csv, read_raw_csv, write_csv
 from heartscope.sources.tables import ATTRIBUTIONS_SCHEMA
 
@@ -285,6 +285,24 @@ def export_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFra
     return spark.createDataFrame(rows, "dataset string, row_count long")
 
 
+def publish_dashboard_bundle(spark: SparkSession, preds: DataFrame, runs: DataFrame, attrs: DataFrame, clean: DataFrame,
+                             root: str) -> int:
+    """Publish the eight datasets together as the next version under ``root``; returns its number.
+
+    Readers see the earlier version whole until the new one is complete. Earlier versions stay readable.
+    """
+    return versions.publish(spark, root, lambda folder: export_dashboard_bundle(spark, preds, runs, attrs, clean, folder))
+
+
+def read_published_bundle(spark: SparkSession, root: str, version: int | None = None) -> tuple[int, dict[str, DataFrame]]:
+    """Number and datasets of a published version, the newest by default."""
+    found = versions.published(spark, root)
+    if not found:
+        raise FileNotFoundError(f"nothing was published under {root}")
+    number = max(found) if version is None else version
+    return number, load_dashboard_bundle(spark, found[number])
+
+
 def load_dashboard_bundle(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The exported datasets as readers receive them; a missing dataset or column is an error."""
     return {name: read_header_csv(spark, os.path.join(out_dir, name), schema) for name, schema in EXPORT_DATASETS.items()}

@@ -20,27 +20,27 @@ class RowCountMismatch(RuntimeError):
     """The table read back after a write does not hold the rows written."""
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The file system that holds ``path``, and ``path`` as it names it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _located(spark, path)
+    fs, hpath = located(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    fs, hsource = _located(spark, source)
-    if not fs.rename(hsource, _located(spark, target)[1]):
+    fs, hsource = located(spark, source)
+    if not fs.rename(hsource, located(spark, target)[1]):
         raise OSError(f"{source} could not be renamed to {target}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a table at ``path``; finishes a swap that was stopped halfway."""
-    fs, hpath = _located(spark, path)
-    if not fs.exists(hpath) and fs.exists(_located(spark, f"{path}{NEXT}/_SUCCESS")[1]):
+    fs, hpath = located(spark, path)
+    if not fs.exists(hpath) and fs.exists(located(spark, f"{path}{NEXT}/_SUCCESS")[1]):
         _move(spark, path + NEXT, path)
     return fs.exists(hpath)
 
@@ -63,7 +63,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     _writer(df, "overwrite", partition_by).parquet(path + NEXT)
     if expected_rows is not None:
         check_count(spark.read.parquet(path + NEXT), expected_rows, path)
-    fs, hpath = _located(spark, path)
+    fs, hpath = located(spark, path)
     if fs.exists(hpath):
         _move(spark, path, f"{path}{REPLACED}{uuid.uuid4().hex}")
     _move(spark, path + NEXT, path)
