@@ -138,16 +138,13 @@ def read_store(spark: SparkSession, store_path: str) -> DataFrame:
 
 
 def add_feature_values(spark: SparkSession, store_path: str, newer: DataFrame) -> DataFrame:
-    """Give a run-partitioned store without feature values that column, and add newer runs that have it.
+    """Add newer runs, which have feature values, to a run-partitioned store that was written without that column.
 
-    The stored rows get a null value; their files are written once more, so that
-    every reader finds the same columns. Newer runs replace their own partitions:
-    repeating the job, also after a stop, gives the same table.
+    Stored files stay untouched: :func:`read_store` declares the column, and where
+    a file lacks it, rows read null. Other readers do the same with Parquet's
+    ``mergeSchema``. Newer runs replace their own partitions: repeating the job, also
+    after a stop, gives the same table.
     """
-    stored = spark.read.parquet(store_path)
-    if "feature_value" not in stored.columns:
-        added = stored.withColumn("feature_value", F.lit(None).cast("string")).select(*attr_ops.ATTR_COLUMNS)
-        sinks.replace_table(added, store_path, partition_by=[RUN])
     sinks.replace_partitions(newer.select(*attr_ops.ATTR_COLUMNS), store_path, [RUN])
     return read_store(spark, store_path)
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
-from heartscope.operators import comparison, encodings, intake_checks, profile, quality, runs as run_ops, scores, trends
+from heartscope.operators import comparison, encodings, hindsight, history, intake_checks, profile, quality
+from heartscope.operators import runs as run_ops
+from heartscope.operators import scores, trends
 from heartscope.session import cut_lineage, table_path
 from heartscope.sources import intake, sinks
 from heartscope.sources.tables import Tables, table_file
@@ -212,7 +214,8 @@ def dq_suite(spark, data_dir, expected_rows: int | None = None):
     """All 35 checks as one batch, appended to the quality history; ``expected_rows`` as in :func:`dq_row_count`."""
     from heartscope.plans import jobs
 
-    batch = quality.stamp_batch(_checks(spark, data_dir, expected_rows=expected_rows), _now())
+    # Computed once, for the history and for the caller.
+    batch = cut_lineage(quality.stamp_batch(_checks(spark, data_dir, expected_rows=expected_rows), _now()))
     jobs.append_check_batch(spark, batch, _seed_history(spark, data_dir))
     return batch
 
@@ -828,6 +831,26 @@ def run_lineage_audit(spark, data_dir):
         "predictions": t.predictions, "metrics": t.record_losses, "attributions": t.attributions})
 
 
+def record_history(spark, data_dir):
+    """Every version of each screening record, with its period of validity and the fields that changed."""
+    return history.record_history(intake.landed_lines(_tables(spark, data_dir).intake_lines))
+
+
+def extract_type_drift(spark, data_dir):
+    """Type of each clinical field in a site's extracts, and since when it departs from the declared one."""
+    return history.extract_type_drift(intake.landed_lines(_tables(spark, data_dir).intake_lines))
+
+
+def duplicate_leakage(spark, data_dir):
+    """Each run's quality with and without predictions whose record's twin was in the training folds."""
+    return hindsight.duplicate_leakage(_preds(spark, data_dir), _current(spark, data_dir))
+
+
+def restated_run_metrics(spark, data_dir):
+    """Each run's quality by the labels it was trained with and by today's."""
+    return hindsight.restated_run_metrics(_preds(spark, data_dir), _clean(spark, data_dir, "target_binary"))
+
+
 # ---------------------------------------------------------------- labelled views
 
 def risk_band_distribution(spark, data_dir):

@@ -80,8 +80,11 @@ def test_added_column_reads_null_in_old_rows(spark, tmp_path):
                                 "model_run_id long, record_id long, feature_name string, shap_value double")
     sinks.replace_table(old, path, ["model_run_id"])
     newer = builders.attributions(spark, [(2, 7, "age", "63", 0.2)])
+    written = {f: f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}
     for _ in range(2):
         rows = sorted(map(tuple, jobs.add_feature_values(spark, path, newer).collect()))
         assert rows == [(1, 7, "age", None, 0.1), (1, 7, "age", None, 0.1), (2, 7, "age", "63", 0.2)]
+    assert written.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet")}.items()
+    assert spark.read.option("mergeSchema", "true").parquet(path).filter("feature_value is null").count() == 2
     assert sorted(map(tuple, spark.read.parquet(path).select(*old.columns).filter("model_run_id = 1").collect())) == [
         (1, 7, "age", 0.1), (1, 7, "age", 0.1)]
