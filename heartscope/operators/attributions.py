@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.functions.labels import direction, outcome, predicted_class
-from heartscope.operators import scores
+from heartscope.operators import ranks, scores
 from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
 
 RUN = "model_run_id"
@@ -175,3 +175,16 @@ def records_by_outcome(outcomes: DataFrame, run_id: int, outcome_filter: str | N
     if outcome_filter is not None:
         o = o.filter(F.col("outcome") == outcome_filter)
     return o.select("record_id", "outcome").dropDuplicates(["record_id"])
+
+
+def feature_effects(attrs: DataFrame) -> DataFrame:
+    """What each value of a feature does to the predicted risk: the spread of its attributions in every run.
+
+    ``attrs`` holds distinct attributions with their feature values, which compare as exact text.
+    """
+    keys = [RUN, "feature_name", "feature_value"]
+    found = ranks.exact_quantiles(attrs, keys, "shap_value", [0.0, 0.25, 0.5, 0.75, 1.0])
+    means = attrs.groupBy(*keys).agg(F.avg("shap_value").alias("mean_shap")).withColumnsRenamed({k: f"of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys]
+    return found.join(means, same).select(*keys, F.col("n").alias("records"), "mean_shap", *[
+        F.col("quantiles")[i].alias(name) for i, name in enumerate(("min_shap", "q1", "median", "q3", "max_shap"))])

@@ -831,6 +831,11 @@ def run_lineage_audit(spark, data_dir):
         "predictions": t.predictions, "metrics": t.record_losses, "attributions": t.attributions})
 
 
+def feature_effects(spark, data_dir):
+    """Spread of the attributions of each feature value in every explained run."""
+    return attr_ops.feature_effects(backfill_feature_values(spark, data_dir))
+
+
 def record_history(spark, data_dir):
     """Every version of each screening record, with its period of validity and the fields that changed."""
     return history.record_history(intake.landed_lines(_tables(spark, data_dir).intake_lines))
