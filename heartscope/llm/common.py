@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,17 +27,6 @@ def small(df: DataFrame, most: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def numbered(ordered: DataFrame, name: str) -> DataFrame:
-    """The rows of a sorted table with their place, from 1, as column ``name``; no task sees more than its own rows."""
-    # A row's number holds its sorted partition and, in the lower 33 bits, its rank there.
-    rows = pinned(ordered).withColumn(name, F.monotonically_increasing_id())
-    part = F.shiftright(name, 33)
-    sizes = {r["part"]: r["count"] for r in rows.groupBy(part.alias("part")).count().collect()}
-    before = np.cumsum([1] + [sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)]).tolist()
-    place = F.element_at(F.lit(before), (part + 1).cast("int")) + F.col(name).bitwiseAND(F.lit(2**33 - 1))
-    return rows.withColumn(name, place.cast("long"))
-
-
 def held_out(id_col: Column, folds: int, fold: int) -> Column:
     """True for the rows of one fold: CRC-32 of the id's decimal text modulo ``folds``."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from heartscope.llm.common import numbered, pinned
+from heartscope.llm.common import pinned
+from heartscope.operators.ranks import numbered
 
 #: Memory that a task spends on the ids of words it has met, and how many parts of words it remembers.
 KEPT_BYTES, KEPT_PARTS = 48_000_000, 50_000

@@ -24,7 +24,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heartscope.llm.common import numbered, pinned
+from heartscope.llm.common import pinned
+from heartscope.operators.ranks import numbered
 
 #: Lower-cases A to Z and turns all other ASCII characters but digits and a to z into spaces.
 _FOLDED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
