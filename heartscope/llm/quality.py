@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heartscope.llm.common import pinned
+
 LEVEL = 3
 
 
@@ -83,16 +85,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_texts: int = 3000, max_chars: in
         docs.select(F.col(id_col).alias("id")), "id")
     given = docs.filter(F.length(text_col) > 0).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                                        F.xxhash64(text_col).alias("hash"))
+    # Chosen by id alone, so that no other document's text is moved.
+    chosen = [marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_texts).distinct()
+              for label in (1, 0)]
+    texts = pinned(given.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("label", "hash", "text"))
     by_label = {}
     for label in (1, 0):
-        # Chosen by id alone, so that no other document's text is moved.
-        chosen = marked.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(max_texts)
-        texts = given.join(F.broadcast(chosen.select("id").distinct()), "id")
         # Sizes first, so that only texts within the budget are moved.
-        sizes = texts.select("hash", F.length("text").alias("n")).distinct().orderBy("hash").limit(max_texts).collect()
+        of_label = texts.filter(F.col("label") == label)
+        sizes = of_label.select("hash", F.length("text").alias("n")).distinct().orderBy("hash").limit(max_texts).collect()
         held = Budget(max_chars)
         taken = [r["hash"] for r in sizes if held.take(r["n"])]
-        found = texts.filter(F.col("hash").isin(taken)).groupBy("hash").agg(F.min("text").alias("text")).collect()
+        found = of_label.filter(F.col("hash").isin(taken)).groupBy("hash").agg(F.min("text").alias("text")).collect()
         # The order of rows may vary between runs; which texts calibrate must not.
         by_label[label] = [r["text"] for r in sorted(found, key=lambda r: r["hash"])]
     if not all(by_label.values()):
