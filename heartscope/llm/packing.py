@@ -29,7 +29,7 @@ from heartscope.llm.common import pinned
 from heartscope.operators.ranks import numbered
 
 #: Memory that a task spends on the ids of words it has met, and how many parts of words it remembers.
-KEPT_BYTES, KEPT_PARTS = 48_000_000, 50_000
+KEPT_BYTES, KEPT_PARTS = 96_000_000, 150_000
 #: What a remembered word takes beside its letters and ids.
 ENTRY_BYTES = 200
 #: A word of Latin letters and the ASCII punctuation after it.
