@@ -56,8 +56,3 @@ def is_missing_text(c) -> Column:
 
 def c_isnull(c) -> Column:
     return col_of(c).isNull()
-
-
-def round_half_up(c, scale: int) -> Column:
-    """Round a double half away from zero (Spark's round is HALF_UP on the decimal value)."""
-    return F.round(col_of(c), scale)

@@ -184,10 +184,6 @@ def evaluate_latest_runs(preds: DataFrame, runs: DataFrame, threshold: float = c
     return out, roc, pr, conf
 
 
-def attach_model_type(df: DataFrame, runs: DataFrame) -> DataFrame:
-    return df.join(broadcast_if_small(runs.select(RUN, "model_type")), RUN)
-
-
 def model_card(preds: DataFrame, runs: DataFrame, attrs: DataFrame) -> DataFrame:
     """Fact sheet of the latest run of each model type: lineage, cohort, headline quality and top features."""
     from heartscope.functions.labels import display_name

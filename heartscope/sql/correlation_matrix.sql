@@ -1,485 +1,23 @@
-SELECT 'age' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND age IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'age' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE age IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(age AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE age IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'trestbps' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE trestbps IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(trestbps AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE trestbps IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND chol IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'chol' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE chol IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(chol AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE chol IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND thalach IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'thalach' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE thalach IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(thalach AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE thalach IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'oldpeak' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE oldpeak IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(oldpeak AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE oldpeak IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND ca IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'ca' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE ca IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(ca AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE ca IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND fbs IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'fbs' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE fbs IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(fbs AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE fbs IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND exang IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
-UNION ALL
-SELECT 'exang' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE exang IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN corr(CAST(exang AS DOUBLE), CAST(target_binary AS DOUBLE)) FILTER (WHERE exang IS NOT NULL AND target_binary IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'age' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND age IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND age IS NOT NULL) > 0
-             AND var_pop(CAST(age AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND age IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(age AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND age IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'trestbps' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND trestbps IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND trestbps IS NOT NULL) > 0
-             AND var_pop(CAST(trestbps AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND trestbps IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(trestbps AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND trestbps IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'chol' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND chol IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND chol IS NOT NULL) > 0
-             AND var_pop(CAST(chol AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND chol IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(chol AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND chol IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'thalach' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND thalach IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND thalach IS NOT NULL) > 0
-             AND var_pop(CAST(thalach AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND thalach IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(thalach AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND thalach IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'oldpeak' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND oldpeak IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND oldpeak IS NOT NULL) > 0
-             AND var_pop(CAST(oldpeak AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND oldpeak IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(oldpeak AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND oldpeak IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'ca' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND ca IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND ca IS NOT NULL) > 0
-             AND var_pop(CAST(ca AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND ca IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(ca AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND ca IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'fbs' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND fbs IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND fbs IS NOT NULL) > 0
-             AND var_pop(CAST(fbs AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND fbs IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(fbs AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND fbs IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'exang' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND exang IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND exang IS NOT NULL) > 0
-             AND var_pop(CAST(exang AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND exang IS NOT NULL) > 0 THEN corr(CAST(target_binary AS DOUBLE), CAST(exang AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND exang IS NOT NULL) END AS corr
-FROM clean
-UNION ALL
-SELECT 'target_binary' AS feature_a, 'target_binary' AS feature_b,
-       CASE WHEN count(*) FILTER (WHERE target_binary IS NOT NULL AND target_binary IS NOT NULL) >= 2
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND target_binary IS NOT NULL) > 0
-             AND var_pop(CAST(target_binary AS DOUBLE)) FILTER (WHERE target_binary IS NOT NULL AND target_binary IS NOT NULL) > 0 THEN 1.0 END AS corr
-FROM clean
+WITH long AS (
+  SELECT record_id, feature, value
+  FROM clean, LATERAL (VALUES ('age', CAST(age AS DOUBLE)),
+              ('trestbps', CAST(trestbps AS DOUBLE)),
+              ('chol', CAST(chol AS DOUBLE)),
+              ('thalach', CAST(thalach AS DOUBLE)),
+              ('oldpeak', CAST(oldpeak AS DOUBLE)),
+              ('ca', CAST(ca AS DOUBLE)),
+              ('fbs', CAST(fbs AS DOUBLE)),
+              ('exang', CAST(exang AS DOUBLE)),
+              ('target_binary', CAST(target_binary AS DOUBLE))) v(feature, value)
+),
+pairs AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b, a.value AS x, b.value AS y
+  FROM long a JOIN long b USING (record_id) WHERE a.value IS NOT NULL AND b.value IS NOT NULL
+),
+names AS (SELECT DISTINCT feature FROM long)
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+       CASE WHEN count(p.x) >= 2 AND var_pop(p.x) > 0 AND var_pop(p.y) > 0
+            THEN CASE WHEN a.feature = b.feature THEN 1.0 ELSE corr(p.x, p.y) END END AS corr
+FROM names a CROSS JOIN names b
+LEFT JOIN pairs p ON p.feature_a = a.feature AND p.feature_b = b.feature
+GROUP BY a.feature, b.feature
