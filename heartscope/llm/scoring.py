@@ -5,13 +5,18 @@ class; within its class a word has its share of the corpus, by its exact count.
 Classes gather words that stand between the same frequent neighbours. Counts are
 a table that grows with the corpus: its most frequent words go to every task, the
 others are joined with the documents that use them. The network knows words by
-hash, as neighbours and to find their class. Every task trains on all words of
-its documents from the same start, and the corpus model is the mean of the tasks'
-networks, weighted by their words.
+hash, as neighbours and to find their class.
+
+Documents are dealt by id into rounds, and within a round into groups whose number
+follows from the corpus, not from the tasks that read it. Each group trains on all
+its words, in a fixed order, from the network that the last round left; the round's
+network is the groups' mean, where a word's part is weighted by how often each group
+met that word. Runs on other clusters thus give the same scores, up to rounding.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -20,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
@@ -33,8 +39,13 @@ BATCH, RATE = 2048, 0.3
 NEIGHBOURS = 64
 #: Words whose counts every task holds, and distinct words that a task counts before it passes them on.
 FREQUENT, COUNTED = 200_000, 500_000
-#: Numbers in one row while the tasks' arrays are added up.
-ROW = 16_384
+#: Rounds of training, each over its own share of the documents.
+ROUNDS = 6
+#: A round has a group for every so many words in the square root of the corpus: with a hundred times the words,
+#: ten times the groups train ten times as long.
+ROOT = 700
+#: Numbers in one row while the tasks' arrays are added up, and sums that each part has on the way to its total.
+ROW, BRANCHES = 16_384, 512
 
 
 class Network(NamedTuple):
@@ -158,26 +169,43 @@ def most_frequent(counts: DataFrame, most: int) -> dict[bytes, int]:
     return dict(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True))
 
 
+def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every text's hashed words (``ids``, two bytes each) with ``deal``, a hash of its id, or of the text where the id is null."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [hashed(spelled(text.as_py())).astype(np.uint16).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["deal", "ids"])
+
+    deal = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
+    return pinned(docs.select(deal.alias("deal"), F.col(text_col)).mapInArrow(read, "deal long, ids binary"))
+
+
 def added_up(texts: DataFrame, gather: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray | None:
-    """Sum of the arrays that ``gather`` makes of each task's hashed texts; none without rows."""
+    """Sum of the arrays that ``gather`` makes of each task's hashed texts (column ``ids``); none without rows.
+
+    Tasks' arrays meet in branches first, so no task adds up those of all others.
+    """
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = gather([hashed(spelled(text.as_py())) for text in batch.column(0)] for batch in batches)
-        yield from rows({i: flat[i * ROW:(i + 1) * ROW] for i in range(-(-len(flat) // ROW))})
+        flat = gather([np.frombuffer(ids.as_buffer(), np.uint16).astype(np.int64) for ids in batch.column(0)]
+                      for batch in batches)
+        branch = TaskContext.get().partitionId() % BRANCHES
+        yield from rows({(i, branch): flat[i * ROW:(i + 1) * ROW] for i in range(-(-len(flat) // ROW))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            for part, values in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[part] = sums.get(part, 0) + values.values.to_numpy()
+            for part, branch, values in zip(*(batch.column(i).to_pylist() for i in (0, 1)), batch.column(2), strict=True):
+                sums[part, branch] = sums.get((part, branch), 0) + values.values.to_numpy()
         yield from rows(sums)
 
-    def rows(sums: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if sums:
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()),
-                                              pa.array(list(sums.values()), pa.list_(pa.float64()))], ["part", "values"])
+    def rows(sums: dict[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for (part, branch), values in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([branch], pa.int32()),
+                                              pa.array([values], pa.list_(pa.float64()))], ["part", "branch", "values"])
 
-    schema = "part int, values array<double>"
-    found = texts.mapInArrow(parts, schema).repartition("part").mapInArrow(add, schema).collect()
+    schema = "part int, branch int, values array<double>"
+    branches = texts.select("ids").mapInArrow(parts, schema).repartition("part", "branch").mapInArrow(add, schema)
+    found = branches.withColumn("branch", F.lit(0)).repartition("part").mapInArrow(add, schema).collect()
     return np.concatenate([r["values"] for r in sorted(found, key=lambda r: r["part"])]) if found else None
 
 
@@ -209,30 +237,75 @@ def word_classes(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
     return class_of
 
 
-def fit(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT) -> Model:
+class Progress(NamedTuple):
+    """A network in training, with the sums that shorten its steps (side, word)."""
+
+    network: Network
+    moved: np.ndarray
+
+    @classmethod
+    def start(cls) -> Progress:
+        return cls(Network.start(), np.ones((len(SIDES), WORDS + 1), np.float32))
+
+    def weighted(self, met: np.ndarray) -> np.ndarray:
+        """All numbers in one array, each times its weight, and the weights: how often each word was met, and all words."""
+        near, *rest = self.network
+        return np.concatenate([(near * met[:, None]).ravel(), (self.moved * met).ravel(), met,
+                               *(r.ravel() * met[:WORDS].sum() for r in rest)])
+
+    def mean(self, total: np.ndarray) -> Progress:
+        """The mean of what groups gave as ``weighted``; a word that none of them met stays as it is here."""
+        near, *rest = self.network
+        sizes = np.cumsum([near.size, self.moved.size, WORDS + 1, *(r.size for r in rest)])
+        near_sum, moved_sum, met, *sums = np.split(total, sizes[:-1])
+        weight, words = np.maximum(met, 1), met[:WORDS].sum()
+        if not words:
+            return self
+        near = np.where(met[:, None] > 0, near_sum.reshape(near.shape) / weight[:, None], near).astype(np.float32)
+        moved = np.where(met > 0, moved_sum.reshape(self.moved.shape) / weight, self.moved).astype(np.float32)
+        return Progress(Network(near, *((t / words).reshape(r.shape).astype(np.float32)
+                                        for t, r in zip(sums, rest, strict=True))), moved)
+
+
+def trained(texts: DataFrame, class_of: np.ndarray, words: float) -> Network:
+    """The network after all rounds over hashed texts that hold ``words`` words."""
+    groups = max(1, math.ceil(math.sqrt(words) / ROOT))
+    progress = Progress.start()
+
+    def one_round(start: Progress) -> Callable[[Iterator[list[np.ndarray]]], np.ndarray]:
+        def train(batches: Iterator[list[np.ndarray]]) -> np.ndarray:
+            network, moved = Network(*(p.copy() for p in start.network)), start.moved.copy()
+            met = np.zeros(WORDS + 1)
+            for ids in batches:
+                for _, word, around in windows(ids):
+                    network.learn(around, class_of[word], moved)
+                    met += np.bincount(word, minlength=WORDS + 1)
+                met[WORDS] += len(ids)
+            return Progress(network, moved).weighted(met)
+        return train
+
+    for number in range(ROUNDS):
+        dealt = texts.filter(F.pmod("deal", F.lit(ROUNDS)) == number).repartition(groups, "deal")
+        total = added_up(dealt.sortWithinPartitions("deal", "ids"), one_round(progress))
+        progress = progress if total is None else progress.mean(total)
+    return progress.network
+
+
+def fit(docs: DataFrame, text_col: str = "text", frequent: int = FREQUENT, id_col: str = "doc_id") -> Model:
     """Train on every word of every text. Null and empty texts teach nothing; an empty table leaves the start network.
 
-    Tasks hold the counts of up to ``frequent`` words, which changes no score.
+    Tasks hold the counts of up to ``frequent`` words, which changes no score. Rows
+    that repeat an id train in the same group.
     """
-    texts = docs.select(text_col)
-    counts = word_counts(texts)
+    counts = word_counts(docs.select(text_col))
+    texts = hashed_texts(docs, id_col, text_col)
     by_hash = np.zeros(WORDS)
     for r in counts.groupBy((F.crc32("word") % WORDS).alias("id")).agg(F.sum("n").alias("n")).collect():
         by_hash[r["id"]] = r["n"]
     class_of = word_classes(texts, by_hash)
-
-    def train(batches: Iterator[list[np.ndarray]]) -> np.ndarray:
-        network, seen, moved = Network.start(), 0, np.ones((len(SIDES), WORDS + 1), np.float32)
-        for ids in batches:
-            for _, word, around in windows(ids):
-                network.learn(around, class_of[word], moved)
-                seen += len(word)
-        return np.append(network.flat().astype(np.float64) * seen, seen)
-
-    flat = added_up(texts, train)
-    network = Network.start().flat() if flat is None or not flat[-1] else (flat[:-1] / flat[-1]).astype(np.float32)
+    network = trained(texts, class_of, by_hash.sum())
     log_total = np.log(np.bincount(class_of, by_hash, CLASSES) + 1)
-    return Model(network, class_of, log_total, counts, most_frequent(counts, frequent))
+    return Model(network.flat(), class_of, log_total, counts, most_frequent(counts, frequent))
 
 
 def pseudo_likelihood(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -265,6 +265,48 @@ def test_words_that_share_a_hash_have_their_own_chances(spark):
         assert got[None] == got[1] and np.isfinite(got[3])
 
 
+def test_scores_do_not_depend_on_the_tasks_that_read_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ROOT", 30)  # several groups a round, as in a large corpus
+    rows = [(i, " ".join(f"a{k} b{k} c{k}" for k in (random.Random(i * 99 + j).randrange(20) for j in range(30))), "a")
+            for i in range(200)] + ODD
+    table = docs(spark, rows)
+    found = []
+    for tasks in (1, 9):
+        got = scoring.pseudo_likelihood(table, scoring.fit(table.repartition(tasks))).filter("doc_id is not null").collect()
+        found.append({r.doc_id: r.log_likelihood for r in got})
+    assert found[0] == pytest.approx(found[1], rel=1e-6)
+
+
+def test_document_scores_add_up_the_chance_of_each_word(spark):
+    rows = [(i, words(i, 40), "a") for i in range(30)] + [(90, "", "a"), (91, None, "a"), (92, "One", "a")]
+    table = docs(spark, rows)
+    model = scoring.fit(table, frequent=5)
+    counts = {r.word: r.n for r in model.counts.collect()}
+    network = scoring.Network.of(model.network)
+    for r in scoring.pseudo_likelihood(table, model).collect():
+        text = next(t for i, t, _ in rows if i == r.doc_id)
+        spelled = (text or "").lower().encode().split()
+        ids = [scoring.WORDS] * 2 + [zlib.crc32(w) % scoring.WORDS for w in spelled] + [scoring.WORDS] * 2
+        total = 0.0
+        for k, word in enumerate(spelled, 2):
+            hidden = np.tanh(network.bias + sum(network.near[s][ids[k + side]] for s, side in enumerate((-2, -1, 1, 2))))
+            logits = hidden @ network.out + network.out_bias
+            kind = model.class_of[ids[k]]
+            total += logits[kind] - np.log(np.exp(logits).sum()) + np.log(counts[word]) - model.log_total[kind]
+        assert r.log_likelihood == pytest.approx(total, abs=1e-2)
+
+
+def test_the_mean_of_groups_weighs_each_word_by_its_use():
+    start = scoring.Progress.start()
+    first, second = (scoring.Progress(scoring.Network(*(p + step for p in start.network)), start.moved + step) for step in (1, 4))
+    met = np.zeros((2, scoring.WORDS + 1))
+    met[0, 7], met[1, 7], met[1, 8] = 2, 1, 3
+    mean = start.mean(first.weighted(met[0]) + second.weighted(met[1]))
+    change = (mean.network.near - start.network.near)[0, :, 0]
+    assert change[[7, 8, 9]] == pytest.approx([2, 4, 0], abs=1e-5)
+    assert (mean.network.bias - start.network.bias)[0] == pytest.approx((2 * 1 + 4 * 4) / 6)
+
+
 def test_gradients_of_a_repeated_neighbour_add_up():
     moves = []
     for times in (1, 2):
