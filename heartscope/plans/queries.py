@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.operators import attributions as attr_ops
 from heartscope.operators import clean as clean_ops
-from heartscope.operators import comparison, encodings, hindsight, history, intake_checks, profile, quality
+from heartscope.operators import comparison, confidence, encodings, hindsight, history, intake_checks, profile, quality
 from heartscope.operators import runs as run_ops
 from heartscope.operators import scores, trends
 from heartscope.session import cut_lineage, table_path
@@ -937,6 +937,12 @@ def model_auc_comparison(spark, data_dir):
     return comparison.model_auc_comparison(t.predictions, t.model_runs)
 
 
+def metric_confidence(spark, data_dir):
+    """Headline metrics of the latest models with 95 % bootstrap intervals."""
+    t = _tables(spark, data_dir)
+    return confidence.metric_confidence(t.predictions, t.model_runs)
+
+
 def attribution_layout_audit(spark, data_dir):
     """Stored attributions against the encoding that their run used."""
     t = _tables(spark, data_dir)
