@@ -20,7 +20,8 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +45,8 @@ ROUNDS = 6
 #: A round has a group for every so many words in the square root of the corpus: with a hundred times the words,
 #: ten times the groups train ten times as long.
 ROOT = 700
-#: Numbers in one row while the tasks' arrays are added up, and sums that each part has on the way to its total.
-ROW, BRANCHES = 16_384, 512
+#: Numbers in one row while the tasks' arrays are added up.
+ROW = 16_384
 
 
 class Network(NamedTuple):
@@ -181,15 +182,22 @@ def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def added_up(texts: DataFrame, gather: Callable[[Iterator[list[np.ndarray]]], np.ndarray]) -> np.ndarray | None:
-    """Sum of the arrays that ``gather`` makes of each task's hashed texts (column ``ids``); none without rows.
+    """Sum of the arrays that ``gather`` makes of hashed texts (``ids``); none without rows.
 
-    Tasks' arrays meet in branches first, so no task adds up those of all others.
+    It is called for each run of rows with the same ``team``. Tasks' arrays meet in
+    branches first, about as many as each branch has tasks.
     """
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        for batch in batches:
+            ids = (np.frombuffer(i.as_buffer(), np.uint16).astype(np.int64) for i in batch.column(1))
+            for team, rows in groupby(zip(batch.column(0).to_pylist(), ids, strict=True), itemgetter(0)):
+                yield team, [i for _, i in rows]
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = gather([np.frombuffer(ids.as_buffer(), np.uint16).astype(np.int64) for ids in batch.column(0)]
-                      for batch in batches)
-        branch = TaskContext.get().partitionId() % BRANCHES
-        yield from rows({(i, branch): flat[i * ROW:(i + 1) * ROW] for i in range(-(-len(flat) // ROW))})
+        flat = sum((gather(ids for _, ids in team) for _, team in groupby(runs(batches), itemgetter(0))), np.zeros(1))
+        branch = math.isqrt(TaskContext.get().partitionId())
+        if len(flat) > 1:
+            yield from rows({(i, branch): flat[i * ROW:(i + 1) * ROW] for i in range(-(-len(flat) // ROW))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
@@ -204,7 +212,7 @@ def added_up(texts: DataFrame, gather: Callable[[Iterator[list[np.ndarray]]], np
                                               pa.array([values], pa.list_(pa.float64()))], ["part", "branch", "values"])
 
     schema = "part int, branch int, values array<double>"
-    branches = texts.select("ids").mapInArrow(parts, schema).repartition("part", "branch").mapInArrow(add, schema)
+    branches = texts.select("team", "ids").mapInArrow(parts, schema).repartition("part", "branch").mapInArrow(add, schema)
     found = branches.withColumn("branch", F.lit(0)).repartition("part").mapInArrow(add, schema).collect()
     return np.concatenate([r["values"] for r in sorted(found, key=lambda r: r["part"])]) if found else None
 
@@ -224,7 +232,7 @@ def word_classes(texts: DataFrame, counts: np.ndarray) -> np.ndarray:
                 np.add.at(met, (word * 2 + 1) * NEIGHBOURS + column[right], 1.0)
         return met
 
-    met = added_up(texts, gather)
+    met = added_up(texts.withColumn("team", F.lit(0)), gather)
     met = np.zeros((WORDS, 2 * NEIGHBOURS)) if met is None else met.reshape(WORDS, -1)
     # Each word goes to the class whose neighbours explain its own best; the most frequent words start the classes.
     usual = (met.sum(axis=0) + 1) / (met.sum() + met.shape[1])
@@ -285,8 +293,9 @@ def trained(texts: DataFrame, class_of: np.ndarray, words: float) -> Network:
         return train
 
     for number in range(ROUNDS):
-        dealt = texts.filter(F.pmod("deal", F.lit(ROUNDS)) == number).repartition(groups, "deal")
-        total = added_up(dealt.sortWithinPartitions("deal", "ids"), one_round(progress))
+        dealt = texts.filter(F.pmod("deal", F.lit(ROUNDS)) == number).withColumn(
+            "team", F.pmod(F.shiftright("deal", 8), F.lit(groups)).cast("int"))
+        total = added_up(dealt.repartitionById(groups, "team").sortWithinPartitions("team", "deal", "ids"), one_round(progress))
         progress = progress if total is None else progress.mean(total)
     return progress.network
 
