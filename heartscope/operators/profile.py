@@ -189,12 +189,23 @@ def histogram_by_class(clean: DataFrame, features: list[str] | None = None, bins
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
+#: Values are summed up in boxes of this share of the bandwidth, each by this many moments. The density then differs
+#: from the sum over all values by less than 1e-11 of itself, wherever it is above the smallest doubles.
+BOX_SHARE, MOMENTS = 1 / 16, 16
+
+
 def kde(values: DataFrame, group: list[str], points: int = 200) -> DataFrame:
     """Gaussian density per group on a grid from min - 3h to max + 3h, h = 0.9 * s * n^(-1/5).
 
     ``values`` has the group columns and a non-null ``value``. Groups with
     fewer than two values or zero spread have no rows. Groups are taken to be
     few (features, sexes, classes), as each has a grid of its own.
+
+    The kernel of a value u bandwidths from its box's centre, seen from t bandwidths
+    away, is exp(-t^2/2) * exp(-u^2/2) * exp(t*u). With exp(t*u) as a series, all that a
+    box needs to keep of its values are sums of exp(-u^2/2) * u^k / k!, which merge by
+    addition. So grid points meet boxes, whose number follows from spread and bandwidth,
+    and not every distinct value.
     """
     stats = values.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
@@ -204,15 +215,26 @@ def kde(values: DataFrame, group: list[str], points: int = 200) -> DataFrame:
     stats = stats.withColumn("x0", F.col("mn") - 3 * F.col("h")) \
         .withColumn("step", ((F.col("mx") + 3 * F.col("h")) - (F.col("mn") - 3 * F.col("h"))) / (points - 1))
     stats = F.broadcast(stats)
-    vc = values.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    box = F.floor((F.col("value") - F.col("mn")) / (F.col("h") * BOX_SHARE))
+    centre = F.col("mn") + (F.col("box") + 0.5) * F.col("h") * BOX_SHARE
+    boxed = values.join(stats, group).withColumn("box", box) \
+        .select(*group, "box", ((F.col("value") - centre) / F.col("h")).alias("u"))
+    terms = [F.exp(-0.5 * F.col("u") * F.col("u"))]
+    for k in range(1, MOMENTS):
+        terms.append(terms[-1] * F.col("u") / k)
+    boxes = boxed.groupBy(*group, "box").agg(*[F.sum(term).alias(f"m{k}") for k, term in enumerate(terms)])
     grid = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     x = F.col("x0") + (F.col("point") - 1) * F.col("step")
-    z = (x - F.col("value")) / F.col("h")
-    contrib = vc.join(stats, group).select(*group, grid, "cnt", "value", "h", "x0", "step", "n") \
-        .select(*group, "point", "n", "h", x.alias("x"), (F.col("cnt") * F.exp(-0.5 * z * z)).alias("k"))
+    series = F.col(f"m{MOMENTS - 1}")
+    for k in reversed(range(MOMENTS - 1)):
+        series = series * F.col("t") + F.col(f"m{k}")
+    # Where the first factor is too small for a double, the series may overflow.
+    near = F.exp(-0.5 * F.col("t") * F.col("t"))
+    seen = boxes.join(stats, group).select("*", grid).select("*", x.alias("x"), ((x - centre) / F.col("h")).alias("t"))
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
-    return contrib.groupBy(*group, "point").agg(
-        F.first("x").alias("x"), (F.sum("k") / F.first(norm)).alias("density"), F.first("n").alias("n"))
+    return seen.groupBy(*group, "point").agg(
+        F.first("x").alias("x"), (F.sum(F.when(near > 0, near * series).otherwise(0.0)) / F.first(norm)).alias("density"),
+        F.first("n").alias("n"))
 
 
 def kde_by_class(clean: DataFrame, features: list[str] | None = None, points: int = 200) -> DataFrame:
