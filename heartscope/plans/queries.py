@@ -732,7 +732,7 @@ def stream_prediction_monitor(spark, data_dir):
     """Stream prediction exports into running confusion counts and Brier scores per run."""
     from heartscope.streaming import predictions as stream_preds
 
-    out = table_path(spark, data_dir, "stream_prediction_monitor")
+    out = table_path(spark, data_dir, "prediction_scores")
     return stream_preds.run_prediction_monitor(spark, table_file(data_dir, "predictions"), out,
                                                out + "/_checkpoint")
 

@@ -12,8 +12,9 @@ does not depend on how lines were split into batches.
   into the stored current table.
 * daily site counts: late lines (no exam time, or received more than 30
   days after the exam) go to a quarantine with their lag; on-time lines are
-  kept by (source_file, line_no) and counted per (site, exam day) on read,
-  copies counted once.
+  kept by (source_file, line_no). When the stream is drained, the days that new
+  lines fall on are counted again per site, copies once; other days keep their
+  stored counts.
 """
 
 from __future__ import annotations
@@ -28,14 +29,11 @@ from heartscope.functions.parse import canonical_code, parse_number
 from heartscope.sources import intake as intake_src
 from heartscope.sources import sinks
 from heartscope.sources.tables import INTAKE_SCHEMA
+from heartscope.streaming.summaries import updated_summary, write_batch
 
 LATE_SECONDS = 30 * 86_400
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    sinks.replace_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
-
-
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing in a folder as a stream; ``source`` is the folder, or a file in it."""
     reader = spark.readStream.schema(schema)
@@ -83,7 +81,8 @@ def run_intake_upsert(spark: SparkSession, source: str, out_dir: str, checkpoint
     deltas = os.path.join(out_dir, "current_deltas")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(intake_src.current_records(batch), deltas, batch_id)
+        if not batch.isEmpty():
+            write_batch(intake_src.current_records(batch), deltas, batch_id)
 
     writer = (read_lines_stream(spark, source, max_files_per_trigger).writeStream
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
@@ -113,7 +112,7 @@ def daily_counts_from_lines(ontime: DataFrame) -> DataFrame:
     d = ontime.dropDuplicates(["source_file", "line_no"])
     return d.groupBy("site_code", "exam_day").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("record_id").alias("records"),
-        F.sum("positive").cast("long").alias("positives"))
+        F.coalesce(F.sum("positive"), F.lit(0)).cast("long").alias("positives"))
 
 
 def run_daily_site_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -129,15 +128,18 @@ def run_daily_site_counts(spark: SparkSession, source: str, out_dir: str, checkp
             (parse_number("num") >= 1).cast("int").alias("positive"),
             _late().alias("late"), _lag_seconds().alias("lag_seconds")).persist()
         try:
-            _write_batch(b.filter(~F.col("late")).drop("late", "lag_seconds"), ontime_path, batch_id)
-            _write_batch(b.filter(F.col("late")).drop("late").dropDuplicates(["source_file", "line_no"]),
-                         late_path, batch_id)
+            ontime = b.filter(~F.col("late")).drop("late", "lag_seconds")
+            late = b.filter(F.col("late")).drop("late").dropDuplicates(["source_file", "line_no"])
+            for lines, path in ((ontime, ontime_path), (late, late_path)):
+                if not lines.isEmpty():
+                    write_batch(lines, path, batch_id)
         finally:
             b.unpersist()
 
     (read_lines_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    if not sinks.table_exists(spark, ontime_path):
+    counts = updated_summary(spark, ontime_path, os.path.join(out_dir, "daily_counts"), "exam_day",
+                             daily_counts_from_lines)
+    if counts is None:
         return spark.createDataFrame([], "site_code string, exam_day date, lines long, records long, positives long")
-    return daily_counts_from_lines(spark.read.parquet(ontime_path)).select(
-        "site_code", "exam_day", "lines", "records", F.coalesce("positives", F.lit(0)).alias("positives"))
+    return counts.select("site_code", "exam_day", "lines", "records", "positives")

@@ -1,11 +1,10 @@
-"""Running confusion counts and Brier sums per run over landing prediction exports.
-
-A native Structured Streaming aggregation: exact repeats are dropped with a
-keyed de-duplication (state per (run, record)), then counts and squared
-errors are summed per run in the state store. Each micro-batch writes the
-complete per-run table (one row per run) as a new ``batch_id`` partition;
-the newest partition is the current result. Restarting from the checkpoint
-resumes the state without losing or double counting rows.
+"""Running confusion counts and Brier scores per run over landing prediction exports.
+
+Each micro-batch lands its predictions and then sums up again the runs that they
+belong to, exact repeats once. A run's exports arrive within a short time, so an update
+reads the runs of the day and not the archive, and no streaming state has to remember
+every prediction ever seen. Restarting from the checkpoint neither loses nor double
+counts rows.
 """
 
 from __future__ import annotations
@@ -16,41 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heartscope import config
-from heartscope.sources import sinks
 from heartscope.sources.tables import PREDICTIONS_SCHEMA
+from heartscope.streaming.intake import file_stream
+from heartscope.streaming.summaries import updated_summary, write_batch
 
 RESULT_SCHEMA = "model_run_id long, tn long, fp long, fn long, tp long, brier_score double"
 
 
 def monitor_aggregate(preds: DataFrame, threshold: float = config.DEFAULT_THRESHOLD) -> DataFrame:
+    """Confusion counts and Brier score of each run; a repeated prediction counts once."""
     hit = F.col("predicted_probability") >= F.lit(threshold)
     y = F.col("true_label") == 1
     err = F.col("predicted_probability") - F.col("true_label")
     return preds.dropDuplicates(["model_run_id", "record_id"]).groupBy("model_run_id").agg(
         F.count_if(~hit & ~y).alias("tn"), F.count_if(hit & ~y).alias("fp"),
         F.count_if(~hit & y).alias("fn"), F.count_if(hit & y).alias("tp"),
-        F.sum(err * err).alias("sq"), F.count(F.lit(1)).alias("n"))
-
-
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    if not sinks.table_exists(spark, path):
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    snaps = spark.read.parquet(path)
-    newest = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.filter(F.col("batch_id") == newest).select(
-        "model_run_id", "tn", "fp", "fn", "tp", (F.col("sq") / F.col("n")).alias("brier_score"))
+        F.avg(err * err).alias("brier_score"))
 
 
 def run_prediction_monitor(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    path = os.path.join(out_dir, "monitor_snapshots")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ["batch_id"])
+    """Take in all exports that have landed; the runs' scores, which are also stored after each micro-batch."""
+    landed, scores = os.path.join(out_dir, "predictions"), os.path.join(out_dir, "run_scores")
 
-    from heartscope.streaming.intake import file_stream
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        write_batch(batch.select("model_run_id", "record_id", "predicted_probability", "true_label"), landed, batch_id)
+        updated_summary(spark, landed, scores, "model_run_id", monitor_aggregate)
 
-    stream = file_stream(spark, source, PREDICTIONS_SCHEMA, max_files_per_trigger)
-    (monitor_aggregate(stream).writeStream.outputMode("complete").foreachBatch(write)
+    (file_stream(spark, source, PREDICTIONS_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(take_in)
      .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
-    return latest_snapshot(spark, path)
+    found = updated_summary(spark, landed, scores, "model_run_id", monitor_aggregate)
+    if found is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return found.select("model_run_id", "tn", "fp", "fn", "tp", "brier_score")
