@@ -4,8 +4,8 @@ box statistics, histograms and kernel densities.
 Group statistics are map-side-combined aggregates. Where a second pass needs
 a group's statistics (whiskers, bins, density grids), the statistics table
 has one row per (feature, class) and is broadcast.
-Densities are computed from value counts, so the work grows with the number
-of distinct values, not with the number of records.
+Densities are computed from moments of the values in narrow boxes, so grid
+points meet boxes and not values.
 """
 
 from __future__ import annotations
