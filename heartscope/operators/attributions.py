@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heartscope import config
 from heartscope.functions.labels import direction, outcome, predicted_class
 from heartscope.operators import ranks, scores
-from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
+from heartscope.operators.joins import broadcast_if_small, never_broadcast, restrict_to_keys
 
 RUN = "model_run_id"
 KEY = [RUN, "record_id", "feature_name"]
@@ -157,7 +157,7 @@ def backfill_feature_values(attrs: DataFrame, card: DataFrame) -> DataFrame:
     a = distinct_attributions(attrs)
     has = a.filter(F.col("feature_value").isNotNull())
     gaps = (a.filter(F.col("feature_value").isNull()).drop("feature_value")
-            .join(card.select("record_id", "feature_name", F.col("value_text").alias("feature_value")),
+            .join(never_broadcast(card.select("record_id", "feature_name", F.col("value_text").alias("feature_value"))),
                   ["record_id", "feature_name"], "left"))
     return has.unionByName(gaps.select(*ATTR_COLUMNS))
 

@@ -35,3 +35,13 @@ def restrict_to_keys(facts: DataFrame, keys: DataFrame, key: str, max_keys: int
     if len(ids) <= max_keys:
         return facts.filter(F.col(key).isin(ids))
     return facts.join(keys.select(key).distinct(), key, "left_semi")
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """``df`` as a side that joins by a sorted shuffle, whatever size is expected of it.
+
+    For tables made from few or well-compressed columns, or with several rows per
+    source row: they can hold many times what their files suggest, and a broadcast
+    would put all of it into the memory of the driver and of every executor.
+    """
+    return df.hint("merge")
