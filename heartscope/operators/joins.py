@@ -1,4 +1,4 @@
-"""Join helpers: broadcast only behind a size check."""
+"""Join helpers: broadcast only behind a size check, and tasks of bounded size."""
 
 from __future__ import annotations
 
@@ -45,3 +45,16 @@ def never_broadcast(df: DataFrame) -> DataFrame:
     would put all of it into the memory of the driver and of every executor.
     """
     return df.hint("merge")
+
+
+# Rows that a task of a table dealt by task_count gets on average.
+ROWS_PER_TASK = 250_000
+
+
+def task_count(df: DataFrame) -> int:
+    """Number of tasks over which to ``repartition`` a table, so that each sorts or groups a bounded number of rows.
+
+    Shuffles without a number are packed into tasks by compressed size. Repetitive
+    keys compress so well that a task's memory then follows the table's size.
+    """
+    return max(1, -(-df.count() // ROWS_PER_TASK))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from heartscope import config
 from heartscope.operators import scores
-from heartscope.operators.joins import broadcast_if_small, restrict_to_keys
+from heartscope.operators.joins import broadcast_if_small, never_broadcast, restrict_to_keys, task_count
 
 RUN = "model_run_id"
 
@@ -76,8 +76,12 @@ def register_run(runs: DataFrame, model_type: str, random_seed: int, git_sha: st
 
 def cascade_prune(preds: DataFrame, runs: DataFrame, current_ids: DataFrame) -> DataFrame:
     """Distinct predictions whose run and record still exist."""
-    kept = scores.distinct_predictions(restrict_to_keys(preds, runs, RUN))
-    return kept.join(current_ids.select("record_id"), "record_id", "left_semi").select(
+    stored = restrict_to_keys(preds, runs, RUN)
+    # Both sides are dealt by record once, for telling copies and for the join. A semi join would move below the dealing.
+    tasks = task_count(stored)
+    ids = never_broadcast(current_ids.select("record_id").repartition(tasks, "record_id").distinct())
+    kept = scores.distinct_predictions(stored.repartition(tasks, "record_id"))
+    return kept.join(ids, "record_id").select(
         RUN, "record_id", "fold", "predicted_class", scores.P, scores.Y)
 
 
