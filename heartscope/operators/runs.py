@@ -9,8 +9,9 @@ Catalyst prunes them early.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heartscope import config
@@ -85,25 +86,36 @@ def cascade_prune(preds: DataFrame, runs: DataFrame, current_ids: DataFrame) ->
         RUN, "record_id", "fold", "predicted_class", scores.P, scores.Y)
 
 
+def _key_breaches(facts: DataFrame, keys: list[str], ids: DataFrame, prefix: str) -> DataFrame:
+    """One row: how many of the rows repeat their key (a key with a null counts as a repeat), and have an unknown record.
+
+    Rows are dealt by record once; a task then counts its keys, and joins one row per record.
+    """
+    tasks = task_count(facts)
+    per_key = facts.select(*keys).repartition(tasks, "record_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    whole = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    per_record = per_key.groupBy("record_id").agg(F.sum("n").alias("n"), F.count_if(whole).alias("keys"))
+    known = never_broadcast(ids.repartition(tasks, "record_id"))
+    return per_record.join(known, "record_id", "left").agg(
+        F.coalesce(F.sum(F.col("n") - F.col("keys")), F.lit(0)).alias(f"{prefix}_repeated_key"),
+        F.coalesce(F.sum(F.when(F.col("record_known").isNull(), F.col("n"))), F.lit(0)).alias(f"{prefix}_unknown_record"))
+
+
 def constraint_violations(preds: DataFrame, attrs: DataFrame, runs: DataFrame,
                           current: DataFrame, sites: DataFrame) -> DataFrame:
     """Count of breaches per key, range and reference rule (zero counts included)."""
     run_dim = broadcast_if_small(runs.select(RUN, "cv_folds").withColumn("run_known", F.lit(1)))
     ids = current.select("record_id").withColumn("record_known", F.lit(1))
-    p = preds.join(run_dim, RUN, "left").join(ids, "record_id", "left")
-    pv = p.agg(
-        (F.count(F.lit(1)) - F.count_distinct(RUN, "record_id")).alias("pred_repeated_key"),
+    pv = preds.join(run_dim, RUN, "left").agg(
         F.count_if(F.col("run_known").isNull()).alias("pred_unknown_run"),
-        F.count_if(F.col("record_known").isNull()).alias("pred_unknown_record"),
         F.count_if((F.col(scores.P) < 0) | (F.col(scores.P) > 1)).alias("pred_bad_probability"),
         F.count_if(~F.col("predicted_class").isin(0, 1) | ~F.col(scores.Y).isin(0, 1)).alias("pred_bad_class"),
         F.count_if((F.col("fold") < 1) | (F.col("fold") > F.coalesce(F.col("cv_folds"), F.lit(10))))
         .alias("pred_bad_fold"))
-    a = attrs.join(run_dim.select(RUN, "run_known"), RUN, "left").join(ids, "record_id", "left")
-    av = a.agg(
-        (F.count(F.lit(1)) - F.count_distinct(RUN, "record_id", "feature_name")).alias("attr_repeated_key"),
-        F.count_if(F.col("run_known").isNull()).alias("attr_unknown_run"),
-        F.count_if(F.col("record_known").isNull()).alias("attr_unknown_record"))
+    av = attrs.join(run_dim.select(RUN, "run_known"), RUN, "left").agg(
+        F.count_if(F.col("run_known").isNull()).alias("attr_unknown_run"))
+    pk = _key_breaches(preds, [RUN, "record_id"], ids, "pred")
+    ak = _key_breaches(attrs, [RUN, "record_id", "feature_name"], ids, "attr")
     from heartscope.functions.parse import canonical_code
     site_dim = broadcast_if_small(sites.select(F.col("site_code").alias("site_key")).distinct())
     iv = (current.select(canonical_code("site_code").alias("site_key"))
@@ -114,7 +126,7 @@ def constraint_violations(preds: DataFrame, attrs: DataFrame, runs: DataFrame,
         return df.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("rule"), F.col(c).cast("long").alias("violations")) for c in df.columns])))
 
-    return long(pv).unionByName(long(av)).unionByName(long(iv))
+    return reduce(DataFrame.unionByName, map(long, (pv, pk, av, ak, iv)))
 
 
 def record_summary_view(clean: DataFrame, preds: DataFrame, runs: DataFrame) -> DataFrame:

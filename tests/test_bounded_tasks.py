@@ -35,3 +35,18 @@ def test_pruned_predictions_are_dealt_into_bounded_tasks(spark, stored):
     assert sorted((r.model_run_id, r.record_id) for r in kept.collect()) == [(run, i) for run in (1, 2) for i in range(1, 20)]
     # 46 rows belong to known runs.
     assert "Broadcast" not in plan(kept) and "hashpartitioning(record_id" in plan(kept) and ", 5), REPARTITION_BY_NUM" in plan(kept)
+
+
+def test_breaches_are_counted_in_bounded_tasks(spark, stored):
+    registry, preds = stored
+    attrs = builders.attributions(spark, [(1, 1, "age", None, 0.1), (1, 1, "age", None, 0.1), (1, 1, "sex", None, 0.1),
+                                          (7, 99, "age", None, 0.1), (7, 99, "age", None, 0.1)])
+    current = builders.intake(spark, [builders.line(i) for i in range(20)]).select("record_id", "site_code")
+    sites = spark.createDataFrame([("CVS-0002",)], "site_code string")
+    found = runs.constraint_violations(preds, attrs, registry, current, sites)
+    assert ", 7), REPARTITION_BY_NUM" in plan(found)
+    assert {r.rule: r.violations for r in found.collect()} == {
+        "pred_repeated_key": 5, "pred_unknown_run": 20, "pred_unknown_record": 1, "pred_bad_probability": 1, "pred_bad_class": 1,
+        "pred_bad_fold": 1, "attr_repeated_key": 2, "attr_unknown_run": 2, "attr_unknown_record": 2, "intake_unknown_site": 20}
+    none = runs.constraint_violations(preds.limit(0), attrs.limit(0), registry, current.limit(0), sites)
+    assert {r.violations for r in none.collect()} == {0} and none.count() == 10
