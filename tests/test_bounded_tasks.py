@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from heartscope.operators import attributions, joins, runs
+from heartscope.operators import attributions, joins, models, runs
 from tests import builders
 
 
@@ -50,3 +50,12 @@ def test_breaches_are_counted_in_bounded_tasks(spark, stored):
         "pred_bad_fold": 1, "attr_repeated_key": 2, "attr_unknown_run": 2, "attr_unknown_record": 2, "intake_unknown_site": 20}
     none = runs.constraint_violations(preds.limit(0), attrs.limit(0), registry, current.limit(0), sites)
     assert {r.violations for r in none.collect()} == {0} and none.count() == 10
+
+
+def test_few_training_records_lie_in_few_partitions(spark, monkeypatch):
+    cohort = spark.range(40).selectExpr("id as record_id", "cast(id % 2 as int) as target_binary").repartition(16)
+    assert models.labelled_with_folds(cohort, 4, 42).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "FIT_ROWS", 10)
+    folded = models.labelled_with_folds(cohort, 4, 42)
+    assert folded.rdd.getNumPartitions() == 4
+    assert sorted(r.record_id for r in folded.collect()) == list(range(40))
