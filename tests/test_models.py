@@ -99,6 +99,12 @@ def test_every_learner_scores_each_record_once_and_beats_the_floor(cohort, model
     assert auc > 0.6
 
 
+def test_fits_read_stored_records_and_not_the_steps_that_made_them(cohort):
+    folded = models.labelled_with_folds(cohort, 2, 42)
+    steps = folded._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" in steps and "Join" not in steps and "Exchange" not in steps
+
+
 def test_runs_are_explained_with_their_recorded_parameters(spark, cohort):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     at = dt.datetime(2026, 1, 1)
