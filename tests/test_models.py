@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -105,6 +106,20 @@ def test_fits_read_stored_records_and_not_the_steps_that_made_them(cohort):
     assert "ExistingRDD" in steps and "Join" not in steps and "Exchange" not in steps
 
 
+def test_boosters_of_one_calibrated_fold_are_fitted_side_by_side(cohort, monkeypatch):
+    together, make = threading.Barrier(3, timeout=60), models.make_estimator
+
+    def wait_for_the_others(*args):
+        together.wait()
+        return make(*args)
+
+    monkeypatch.setattr(models, "make_estimator", wait_for_the_others)
+    folded = models.labelled_with_folds(cohort, 2, 42)
+    rows = models.cross_validate(folded, "hist_gradient_boosting_calibrated", 2, 42, params={"max_iter": 2, "inner_folds": 3},
+                                 parallelism=1)
+    assert rows.count() == folded.count()
+
+
 def test_runs_are_explained_with_their_recorded_parameters(spark, cohort):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     at = dt.datetime(2026, 1, 1)
