@@ -106,6 +106,26 @@ def test_fits_read_stored_records_and_not_the_steps_that_made_them(cohort):
     assert "ExistingRDD" in steps and "Join" not in steps and "Exchange" not in steps
 
 
+def test_small_folds_are_all_fitted_side_by_side(cohort, monkeypatch):
+    together, make = threading.Barrier(6, timeout=60), models.make_estimator
+
+    def wait_for_the_others(*args):
+        together.wait()
+        return make(*args)
+
+    monkeypatch.setattr(models, "make_estimator", wait_for_the_others)
+    folded = models.labelled_with_folds(cohort, 6, 42)
+    assert models.cross_validate(folded, "random_forest", 6, 42, params={"n_estimators": 2}).count() == folded.count()
+
+
+@pytest.mark.parametrize("model_type, small", [("random_forest", {"n_estimators": 3}), ("hist_gradient_boosting", {"max_iter": 3})])
+def test_fits_wrap_single_trees_only_on_demand(cohort, model_type, small):
+    folded = models.labelled_with_folds(cohort, 2, 42)
+    model = models.fit_fold_model(folded, folds.fold_statistics(folded, 2)[1], 1, model_type, 42, small)
+    assert "trees" not in vars(model)
+    assert len(model.trees) == model.getNumTrees and all(t.numNodes >= 1 for t in model.trees)
+
+
 def test_boosters_of_one_calibrated_fold_are_fitted_side_by_side(cohort, monkeypatch):
     together, make = threading.Barrier(3, timeout=60), models.make_estimator
 
