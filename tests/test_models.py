@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from heartscope import config
-from heartscope.operators import explain, folds, models, scores, transfer
+from heartscope.operators import explain, folds, models, scores, transfer, treeshap
 from heartscope.plans import jobs, queries, training
 from tests import builders
 
@@ -156,6 +156,19 @@ def test_runs_are_explained_with_their_recorded_parameters(spark, cohort):
     assert forest.getNumTrees == 7 and max(t.depth for t in forest.trees) <= 3
 
 
+def test_trees_of_all_folds_are_read_side_by_side(spark, cohort, tmp_path, monkeypatch):
+    together, read = threading.Barrier(2, timeout=60), treeshap.read_trees
+
+    def wait_for_the_other(*args):
+        together.wait()
+        return read(*args)
+
+    monkeypatch.setattr(treeshap, "read_trees", wait_for_the_other)
+    folded = models.labelled_with_folds(cohort, 2, 42)
+    rows = training.tree_attributions(spark, folded, "random_forest", 2, 42, str(tmp_path), {"n_estimators": 2, "max_depth": 2})
+    assert rows.select("record_id").distinct().count() == folded.count()
+
+
 def test_held_out_countries_never_teach_their_own_model(spark, cohort):
     placed = cohort.withColumn("country", F.when(F.col("record_id") % 3 > 0, F.concat(F.lit("C"), F.col("record_id") % 3)))
     rows = {r["country"]: r for r in transfer.external_validation(placed).collect()}
